@@ -1,13 +1,9 @@
 -- Bus, taxi and metro card fares per line and day with commute flags.
-WITH f AS (
-  SELECT DISTINCT payment_id, subscriber_id, merchant,
-    CASE WHEN regexp_full_match(pay_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-         THEN CAST(try_strptime(pay_date, '%Y-%m-%d') AS DATE) END AS dt,
-    TRY_CAST(substr(pay_time, 1, 2) AS INTEGER) AS hour
-  FROM payments
-  WHERE feed = 'card' AND status = '정상' AND merchant IN ('버스', '택시', '지하철')
-), g AS (
-  SELECT *, isodow(dt) <= 5 AND ((hour >= 6 AND hour < 9) OR (hour >= 17 AND hour < 20)) AS c FROM f WHERE dt IS NOT NULL
+WITH g AS (
+  SELECT subscriber_id, p_dt AS dt, merchant,
+    isodow(p_dt) <= 5 AND ((p_hour >= 6 AND p_hour < 9) OR (p_hour >= 17 AND p_hour < 20)) AS c
+  FROM @_pay_base@ b
+  WHERE feed = 'card' AND status = '정상' AND merchant IN ('버스', '택시', '지하철') AND p_dt IS NOT NULL
 )
 SELECT subscriber_id, dt,
   count(*) FILTER (WHERE merchant = '버스') AS bus_fares,
