@@ -12,6 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linescope.operators import places as PL
 from linescope.plans.common import Tables
+from linescope.session import materialize
+
+
+def stage(build):
+    """A catalogue stage: built on first use, then computed once into the
+    shared checkpoint folder so later stages read it instead of re-deriving
+    it (the stages are dimension-sized, and each feeds several others)."""
+    def compute(self):
+        return materialize(build(self))
+    compute.__name__ = build.__name__
+    compute.__doc__ = build.__doc__
+    return functools.cached_property(compute)
 
 
 class Catalogue:
@@ -25,96 +37,96 @@ class Catalogue:
         t = Tables(spark, base_dir)
         return cls(t.pois, t.cells, t.access_points, t.categories)
 
-    @functools.cached_property
+    @stage
     def pois(self):
         return PL.consolidate_pois(self.raw_pois)
 
-    @functools.cached_property
+    @stage
     def primary(self):
         return PL.primary_category(self.pois)
 
-    @functools.cached_property
+    @stage
     def poi_places(self):
         return PL.map_pois_to_places(self.primary, self.categories)
 
-    @functools.cached_property
+    @stage
     def cells(self):
         return PL.clean_cells(self.raw_cells)
 
-    @functools.cached_property
+    @stage
     def stations(self):
         return PL.nearest_station(self.cells, self.pois)
 
-    @functools.cached_property
+    @stage
     def subway(self):
         return PL.categorize_subway_cells(self.stations, PL.subway_line_categories(self.pois, self.poi_places))
 
-    @functools.cached_property
+    @stage
     def bigrams(self):
         return PL.name_bigrams(self.cells)
 
-    @functools.cached_property
+    @stage
     def linked(self):
         return PL.link_cells_to_buildings(self.cells, self.bigrams)
 
-    @functools.cached_property
+    @stage
     def keywords(self):
         return PL.distinctive_keywords(self.pois)
 
-    @functools.cached_property
+    @stage
     def enriched(self):
         return PL.enrich_building_pois(self.pois, self.categories)
 
-    @functools.cached_property
+    @stage
     def pairs(self):
         return PL.candidate_pairs(self.enriched, self.linked)
 
-    @functools.cached_property
+    @stage
     def evidence(self):
         return PL.pair_evidence(self.pairs, self.linked, self.keywords)
 
-    @functools.cached_property
+    @stage
     def scored(self):
         return PL.scored_pairs(self.evidence)
 
-    @functools.cached_property
+    @stage
     def apartments(self):
         return PL.match_apartments(self.scored, self.enriched, self.categories)
 
-    @functools.cached_property
+    @stage
     def fallback(self):
         return PL.fallback_apartments(self.cells, self.apartments)
 
-    @functools.cached_property
+    @stage
     def keyword_cells(self):
         claimed = self.apartments.select("site_id", "sector_id").unionByName(self.fallback.select("site_id", "sector_id"))
         return PL.classify_by_keyword(self.cells, claimed, self.categories)
 
-    @functools.cached_property
+    @stage
     def best(self):
         claimed = (self.apartments.select("site_id", "sector_id")
                    .unionByName(self.fallback.select("site_id", "sector_id"))
                    .unionByName(self.keyword_cells.select("site_id", "sector_id")))
         return PL.ranked_candidates(self.scored, self.enriched, self.categories, claimed)
 
-    @functools.cached_property
+    @stage
     def buildings(self):
         return PL.match_buildings(self.best)
 
-    @functools.cached_property
+    @stage
     def areas(self):
         return PL.match_areas(self.best)
 
-    @functools.cached_property
+    @stage
     def cell_places(self):
         return PL.map_cells_to_places(self.apartments, self.buildings, self.areas, self.subway, self.fallback,
                                       self.keyword_cells, self.poi_places, self.cells)
 
-    @functools.cached_property
+    @stage
     def wifi_places(self):
         return PL.map_wifi_to_places(self.access_points, self.categories)
 
-    @functools.cached_property
+    @stage
     def catalogue(self):
         return PL.place_catalogue(self.poi_places, self.pois, self.cell_places, self.cells, self.wifi_places,
                                   self.categories)

@@ -60,3 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and continue from
+    that copy, so later stages scan it instead of re-deriving it; lost
+    executors cannot force a recomputation of the stages before it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
