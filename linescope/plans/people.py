@@ -46,3 +46,15 @@ def preferred_address(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return M.preferred_address(M.active_lines(t.subscribers), M.billing_contacts(t.subscribers),
                                M.customer_addresses(t.subscribers), M.latest_location(t.home_profiles))
+
+
+def customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master rows of the sampled active lines, with the address key of each
+    line's preferred address from a fresh key pass over all addresses."""
+    from linescope.plans.addresses import first_pass
+    t = Tables(spark, base_dir)
+    lines = M.active_lines(t.subscribers)
+    billing = M.billing_contacts(t.subscribers)
+    preferred = M.preferred_address(lines, billing, M.customer_addresses(t.subscribers),
+                                    M.latest_location(t.home_profiles))
+    return M.customer_master(lines, billing, None, M.device_identity(t.subscribers), preferred, first_pass(t))
