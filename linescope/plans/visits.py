@@ -53,3 +53,30 @@ def daily_fare_use(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visit_profile(spark: SparkSession, base_dir: str, end_date=DEFAULT_END) -> DataFrame:
     return V.visit_profile(daily_place_visits(spark, base_dir), end_date)
+
+
+def place_map(cat) -> DataFrame:
+    """(source, place_key, place_id, category_id): the catalogue place behind
+    each cell, access point and destination POI."""
+    from pyspark.sql import functions as F
+    cells = cat.cell_places.select(F.lit("cell").alias("source"),
+                                   F.concat_ws(":", "site_id", "sector_id").alias("place_key"),
+                                   "place_id", "category_id")
+    wifi = cat.wifi_places.select(F.lit("wifi").alias("source"), F.col("mac").alias("place_key"),
+                                  "place_id", "category_id")
+    pois = cat.poi_places.select(F.lit("nav").alias("source"), F.col("poi_id").alias("place_key"),
+                                 "place_id", "category_id")
+    return cells.unionByName(wifi).unionByName(pois).distinct()
+
+
+def profile_map(categories: DataFrame) -> DataFrame:
+    """(category_id, profile_id) of the visit mapping types."""
+    from pyspark.sql import functions as F
+    return (categories.where(F.col("mapping_type").isin("LP", "HAB") & F.col("profile_id").isNotNull())
+            .select("category_id", "profile_id").distinct())
+
+
+def daily_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    from linescope.plans.places import Catalogue
+    cat = Catalogue.of(spark, base_dir)
+    return V.daily_visits(daily_place_visits(spark, base_dir), place_map(cat), profile_map(cat.categories))
