@@ -38,25 +38,34 @@ def dwell_intervals(pings: DataFrame, radio_prefix: str = "4g", chunk_seconds: i
     second, site, sector, radio with NULLs first), or until midnight.
 
     The radio filter is applied only afterwards, so a Wi-Fi or 3G ping still
-    ends a 4G stay. The day is cut into ``chunk_seconds`` slices so that one very
-    active line never lands whole in one task: the next ping is found inside
-    the slice, and the last ping of a slice takes the first second of the next
-    non-empty slice, from a table of one row per line, day and slice.
+    ends a 4G stay. The day is cut into ``chunk_seconds`` slices so that one
+    very active line never lands whole in one task: the next ping is found
+    inside the slice, and the last ping of a slice takes the first second of
+    the next non-empty slice, from a table of one row per line, day and slice.
+
+    Repeated deliveries of a ping sort next to each other, so one sorted pass
+    finds both the next ping and the copies: of a run of equal pings only the
+    last is kept, and its next row is the next distinct ping. No separate
+    deduplication shuffle is needed.
     """
     order = [F.col("second"), F.col("site_id").asc_nulls_first(), F.col("sector_id").asc_nulls_first(),
              F.col("radio").asc_nulls_first()]
     sliced = (pings.select(*PING_KEY)
-              .withColumn("_slice", (F.col("second") / F.lit(chunk_seconds)).cast("int"))
-              .repartition("subscriber_id", "dt", "_slice")
-              .dropDuplicates(PING_KEY))
+              .withColumn("_slice", (F.col("second") / F.lit(chunk_seconds)).cast("int")))
     in_slice = Window.partitionBy("subscriber_id", "dt", "_slice").orderBy(*order)
-    ranked = sliced.withColumn("_next", F.lead("second").over(in_slice))
+    ranked = sliced.select("*", *[F.lead(c).over(in_slice).alias(f"_n_{c}")
+                                  for c in ("second", "site_id", "sector_id", "radio")])
+    copy_of_next = F.coalesce((F.col("_n_second") == F.col("second"))
+                              & F.col("_n_site_id").eqNullSafe(F.col("site_id"))
+                              & F.col("_n_sector_id").eqNullSafe(F.col("sector_id"))
+                              & F.col("_n_radio").eqNullSafe(F.col("radio")), F.lit(False))
+    kept = ranked.where(~copy_of_next)
     slices = ranked.groupBy("subscriber_id", "dt", "_slice").agg(F.min("second").alias("_first"))
     following = Window.partitionBy("subscriber_id", "dt").orderBy("_slice")
     slices = slices.select("subscriber_id", "dt", "_slice",
                            F.lead("_first").over(following).alias("_after"))
-    stays = (ranked.join(slices, ["subscriber_id", "dt", "_slice"], "left")
-             .withColumn("end_second", F.coalesce("_next", "_after", F.lit(DAY_SECONDS)).cast("int")))
+    stays = (kept.join(slices, ["subscriber_id", "dt", "_slice"], "left")
+             .withColumn("end_second", F.coalesce("_n_second", "_after", F.lit(DAY_SECONDS)).cast("int")))
     return (stays.where(F.col("radio").startswith(radio_prefix))
             .select("subscriber_id", "dt", "second", "end_second", "site_id", "sector_id", "radio",
                     (F.col("end_second") - F.col("second")).cast("int").alias("seconds")))
