@@ -10,7 +10,7 @@ row by row in Python, and no table passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linescope.functions import fixed_digits
@@ -223,41 +223,55 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def _split_key(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer keys split into the part before the block and the block name,
-    with the number of buildings under that part."""
+    """Gazetteer keys split into the part before the block (``prefix``), the
+    village of lot keys (moved out of the prefix) and the block name."""
     parts = F.split("lookup_key", r"\|")
     n = F.size(parts)
     lot_form = F.col("form").isin("lot", "admin_lot")
     # Lot keys are P|CD|neighbourhood|village|lot|sub_lot|block: the village moves out of the prefix.
     kept = F.when(lot_form, F.concat(F.slice(parts, 1, 3), F.slice(parts, 5, n - 5))).otherwise(F.slice(parts, 1, n - 1))
-    g = gazetteer.select("building_id", "form", F.array_join(kept, "|").alias("prefix"),
-                         F.when(lot_form, _at(parts, 4)).otherwise(F.lit("")).alias("village_name"),
-                         _at(parts, -1).alias("block_name"))
-    w = Window.partitionBy("prefix", "form", "village_name")
-    return g.withColumn("buildings_here", F.size(F.collect_set("building_id").over(w)))
+    return gazetteer.select("building_id", "form", F.array_join(kept, "|").alias("prefix"),
+                            F.when(lot_form, _at(parts, 4)).otherwise(F.lit("")).alias("village_name"),
+                            _at(parts, -1).alias("block_name"))
 
 
 def resolve_buildings(addresses: DataFrame, candidates: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One building per current address, or NULL.
 
-    Candidates join the gazetteer on (key without block, form). A candidate
-    is accepted when its block equals the block named in the detail, or the
-    building has an unnamed block, or the key names only one building. The
-    best is the lowest (block rank, candidate priority, building id).
+    A candidate is accepted when the registry holds its key with the block
+    named in the detail (rank 0), with an unnamed block (rank 1), or when its
+    key without the block names only one building (rank 2). The best is the
+    lowest (rank, candidate priority, building id); a skipped village lowers
+    the priority to at least 1.
+
+    The gazetteer is first reduced to one row per full key and one per key
+    without the block, so every join returns at most one row per candidate
+    and village: a complex of many blocks, however many addresses name it,
+    never multiplies the rows.
     """
     g = _split_key(gazetteer)
-    joined = candidates.join(g, ["prefix", "form"])
-    block_rank = (F.when(F.col("block").isNotNull() & (F.col("block_name") == F.col("block")), 0)
-                  .when(F.col("block_name") == "", 1)
-                  .when(F.col("buildings_here") == 1, 2))
+    full = g.groupBy("prefix", "form", "village_name", "block_name").agg(F.min("building_id").alias("building_id"))
+    single = (g.groupBy("prefix", "form", "village_name")
+              .agg(F.count_distinct("building_id").alias("_n"), F.min("building_id").alias("building_id"))
+              .where(F.col("_n") == 1).drop("_n"))
+    c = candidates
+    named = (c.where(F.col("block").isNotNull())
+             .join(full, (c.prefix == full.prefix) & (c.form == full.form) & (c.block == full.block_name))
+             .select(c.address_id, c.priority, c.village, full.village_name, full.building_id, c.form,
+                     F.lit(0).alias("block_rank")))
+    unnamed = (c.join(full, (c.prefix == full.prefix) & (c.form == full.form) & (full.block_name == ""))
+               .select(c.address_id, c.priority, c.village, full.village_name, full.building_id, c.form,
+                       F.lit(1).alias("block_rank")))
+    only = (c.join(single, (c.prefix == single.prefix) & (c.form == single.form))
+            .select(c.address_id, c.priority, c.village, single.village_name, single.building_id, c.form,
+                    F.lit(2).alias("block_rank")))
+    hits = named.unionByName(unnamed).unionByName(only)
     village_ok = (F.col("village") == F.col("village_name")) | (F.col("village") == "")
     priority = F.when(F.col("village") != F.col("village_name"), F.greatest("priority", F.lit(1))) \
         .otherwise(F.col("priority"))
-    ranked = joined.where(village_ok).select("address_id", "building_id", "form", block_rank.alias("block_rank"),
-                                             priority.alias("priority")) \
-        .where(F.col("block_rank").isNotNull())
-    best = (ranked.groupBy("address_id")
-            .agg(F.min(F.struct("block_rank", "priority", "building_id", "form")).alias("b")))
+    best = (hits.where(village_ok)
+            .groupBy("address_id")
+            .agg(F.min(F.struct("block_rank", priority.alias("priority"), "building_id", "form")).alias("b")))
     return (addresses.select("address_id", "customer_id", "base", "detail")
             .join(best, "address_id", "left")
             .select("address_id", "customer_id", "base", "detail", F.col("b.building_id").alias("building_id"),
