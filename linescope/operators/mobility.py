@@ -136,19 +136,61 @@ def residential_places(cell_places: DataFrame, categories: DataFrame, cells: Dat
             .select("place_id", "category_id", "level_2", "site_id", "sector_id", "neighbourhood", "lat", "lon"))
 
 
-def nearest_residence(homes: DataFrame, residential: DataFrame) -> DataFrame:
+# Grid sizes, in degrees, of the nearest-residence search, finest first.
+GRID_LEVELS = (0.002, 0.01, 0.05, 0.25)
+
+
+def _grid_candidates(homes: DataFrame, places: DataFrame, size: float) -> DataFrame:
+    """Homes joined to the places of their own and the eight surrounding grid
+    cells of ``size`` degrees, within the same neighbourhood."""
+    def cell(c):
+        return F.floor(F.col(c) / F.lit(size)).cast("bigint")
+
+    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                       for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    h = (homes.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+         .select("*", F.explode(around).alias("_d"))
+         .select("*", (cell("lat") + F.col("_d.dx")).alias("_gx"), (cell("lon") + F.col("_d.dy")).alias("_gy"))
+         .drop("_d"))
+    p = (places.where(F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull())
+         .select("*", cell("p_lat").alias("_gx"), cell("p_lon").alias("_gy")))
+    return h.join(p, ["neighbourhood", "_gx", "_gy"])
+
+
+def _best(cand: DataFrame) -> DataFrame:
+    """Nearest place per home by squared degrees (unknown last), then place id."""
+    d2 = F.coalesce(squared_degrees("lat", "lon", "p_lat", "p_lon"), F.lit(float("inf")))
+    return (cand.groupBy("subscriber_id", "day_type")
+            .agg(F.min(F.struct(d2.alias("d2"), "place_id", "level_2", "lat", "lon", "p_lat", "p_lon")).alias("b"))
+            .select("subscriber_id", "day_type", "b.*"))
+
+
+def nearest_residence(homes: DataFrame, residential: DataFrame, levels=GRID_LEVELS) -> DataFrame:
     """Nearest residential place in the same neighbourhood (by name) as each
     home, for weekday and weekend homes in one pass. Ranked by squared degree
-    difference, then place id; reported in great-circle km.
-
-    The neighbourhood is the blocking key; the ranking window is per line and
-    day type, so its size is bounded by the places of one neighbourhood."""
-    cand = homes.join(residential.select("neighbourhood", "place_id", "level_2",
-                                         F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")),
-                      "neighbourhood")
-    w = Window.partitionBy("subscriber_id", "day_type").orderBy(
-        F.asc_nulls_last(squared_degrees("lat", "lon", "p_lat", "p_lon")), "place_id")
-    best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    difference (unknown last), then place id; reported in great-circle km.
+
+    Exact, without pairing every home with every place of its neighbourhood:
+    at each grid size, a home meets only the places of the 3 x 3 cells around
+    it, and its nearest one is final when it is closer than the cell size
+    (every place outside those cells is at least that far). Homes not settled
+    at the coarsest size, and homes without coordinates, meet all places of
+    their neighbourhood.
+    """
+    home = homes.select("subscriber_id", "day_type", "neighbourhood", "lat", "lon")
+    places = residential.select("neighbourhood", "place_id", "level_2",
+                                F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    settled = []
+    remaining = home
+    for size in levels:
+        found = _best(_grid_candidates(remaining, places, size)).where(F.col("d2") < size * size)
+        settled.append(found)
+        remaining = remaining.join(found.select("subscriber_id", "day_type"), ["subscriber_id", "day_type"],
+                                   "left_anti")
+    settled.append(_best(remaining.join(places, "neighbourhood")))
+    best = settled[0]
+    for part in settled[1:]:
+        best = best.unionByName(part)
     return best.select("subscriber_id", "day_type", "place_id", F.col("level_2").alias("housing_type"),
                        great_circle_km("lat", "lon", "p_lat", "p_lon").alias("distance_km"))
 
