@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linescope.functions import great_circle_km, is_weekday, squared_degrees
 from linescope.operators.visits import check_sunday
+from linescope.session import materialize
 from linescope.sources.readers import parse_date_arg
 
 HOUSING_LEVEL_1 = "주거지형태"  # top taxonomy level of housing types
@@ -175,18 +176,23 @@ def nearest_residence(homes: DataFrame, residential: DataFrame, levels=GRID_LEVE
     it, and its nearest one is final when it is closer than the cell size
     (every place outside those cells is at least that far). Homes not settled
     at the coarsest size, and homes without coordinates, meet all places of
-    their neighbourhood.
+    their neighbourhood. Each level's split of settled and remaining homes is
+    checkpointed, so the next level starts from it rather than from the
+    lineage of all levels before.
     """
-    home = homes.select("subscriber_id", "day_type", "neighbourhood", "lat", "lon")
+    keys = ["subscriber_id", "day_type"]
+    home = homes.select(*keys, "neighbourhood", "lat", "lon")
     places = residential.select("neighbourhood", "place_id", "level_2",
                                 F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    found_cols = ["d2", "place_id", "level_2", "p_lat", "p_lon"]
     settled = []
     remaining = home
     for size in levels:
-        found = _best(_grid_candidates(remaining, places, size)).where(F.col("d2") < size * size)
-        settled.append(found)
-        remaining = remaining.join(found.select("subscriber_id", "day_type"), ["subscriber_id", "day_type"],
-                                   "left_anti")
+        best = _best(_grid_candidates(remaining, places, size)).select(*keys, *found_cols)
+        judged = materialize(remaining.join(best, keys, "left")
+                             .withColumn("_ok", F.coalesce(F.col("d2") < size * size, F.lit(False))))
+        settled.append(judged.where(F.col("_ok")).drop("_ok", "neighbourhood"))
+        remaining = judged.where(~F.col("_ok")).select(*keys, "neighbourhood", "lat", "lon")
     settled.append(_best(remaining.join(places, "neighbourhood")))
     best = settled[0]
     for part in settled[1:]:
