@@ -16,9 +16,10 @@ from linescope.session import materialize
 
 
 def stage(build):
-    """A catalogue stage: built on first use, then computed once into the
-    shared checkpoint folder so later stages read it instead of re-deriving
-    it (the stages are dimension-sized, and each feeds several others)."""
+    """A catalogue stage that feeds several others: built on first use, then
+    computed once into the shared checkpoint folder so later stages read it
+    instead of re-deriving it (the stages are dimension-sized). Stages with a
+    single consumer stay lazy and are planned into it."""
     def compute(self):
         return materialize(build(self))
     compute.__name__ = build.__name__
@@ -57,11 +58,11 @@ class Catalogue:
     def stations(self):
         return PL.nearest_station(self.cells, self.pois)
 
-    @stage
+    @functools.cached_property
     def subway(self):
         return PL.categorize_subway_cells(self.stations, PL.subway_line_categories(self.pois, self.poi_places))
 
-    @stage
+    @functools.cached_property
     def bigrams(self):
         return PL.name_bigrams(self.cells)
 
@@ -69,7 +70,7 @@ class Catalogue:
     def linked(self):
         return PL.link_cells_to_buildings(self.cells, self.bigrams)
 
-    @stage
+    @functools.cached_property
     def keywords(self):
         return PL.distinctive_keywords(self.pois)
 
@@ -77,7 +78,7 @@ class Catalogue:
     def enriched(self):
         return PL.enrich_building_pois(self.pois, self.categories)
 
-    @stage
+    @functools.cached_property
     def pairs(self):
         return PL.candidate_pairs(self.enriched, self.linked)
 
@@ -109,11 +110,11 @@ class Catalogue:
                    .unionByName(self.keyword_cells.select("site_id", "sector_id")))
         return PL.ranked_candidates(self.scored, self.enriched, self.categories, claimed)
 
-    @stage
+    @functools.cached_property
     def buildings(self):
         return PL.match_buildings(self.best)
 
-    @stage
+    @functools.cached_property
     def areas(self):
         return PL.match_areas(self.best)
 
@@ -126,7 +127,7 @@ class Catalogue:
     def wifi_places(self):
         return PL.map_wifi_to_places(self.access_points, self.categories)
 
-    @stage
+    @functools.cached_property
     def catalogue(self):
         return PL.place_catalogue(self.poi_places, self.pois, self.cell_places, self.cells, self.wifi_places,
                                   self.categories)
