@@ -35,3 +35,39 @@ def test_keyword_classifier_matches_brute_force(spark, sf_mid):
     got = {tuple(r) for r in PL.classify_by_keyword(cleaned, claimed, t.categories).collect()}
     want = brute_force([r.asDict() for r in cleaned.collect()], [r.asDict() for r in t.categories.collect()])
     assert got == want and len(got) > 0
+
+
+def _rows(spark, schema, rows):
+    names = schema.fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+
+def test_building_and_area_matches_end_to_end(spark):
+    from linescope.plans.places import Catalogue
+    from linescope.sources import schemas
+    region = dict(province="가도", district="나시", neighbourhood="다동")
+    # Made-up map data: two buildings, each with one cell and POIs.
+    cells = [dict(site_id="0000A001", sector_id="01", label="BR_가나타워(인)", radio="4g", lat=37.0, lon=127.0,
+                  block_code="1", district_id="11", neighbourhood_id="1111", station_ids=[], building_id=1, **region),
+             dict(site_id="0000A002", sector_id="01", label="마바공원 입구", radio="5g", lat=37.1, lon=127.1,
+                  block_code="1", district_id="11", neighbourhood_id="1111", station_ids=[], building_id=2, **region)]
+    poi = dict(name_2="", aliases=[], area_code="1", postcode="1", province_code="11", district_code="22",
+               neighbourhood_code="33", village_code="00", class_1=1, class_2=1, class_3=1, class_4=1, lat=37.0,
+               lon=127.0, **region)
+    pois = [dict(poi, poi_id="0000000001", name="가나타워", building_id=1, category_entries=["ABCD상업:건물:오피스:빌딩:1"]),
+            dict(poi, poi_id="0000000002", name="사아상가", building_id=1, category_entries=["ABCD상업:건물:오피스:빌딩:1"]),
+            dict(poi, poi_id="0000000003", name="마바공원", building_id=2, category_entries=["ABCD여가:공원:도시:근린:1"])]
+    cat = dict(kind="POI", brand_words="NA", category_words="NA", weak_words="NA", landmark_words="NA",
+               mapping_type="LP", apartment_flag=0)
+    categories = [dict(cat, category_id="C00000000000001", level_1="상업", level_2="건물", level_3="오피스",
+                       level_4="빌딩", poi_path="상업:건물:오피스:빌딩", profile_id="LOC0101", building_flag=1, area_flag=0),
+                  dict(cat, category_id="C00000000000002", level_1="여가", level_2="공원", level_3="도시",
+                       level_4="근린", poi_path="여가:공원:도시:근린", profile_id="LOC0201", building_flag=0, area_flag=1)]
+    c = Catalogue(_rows(spark, schemas.POIS, pois), _rows(spark, schemas.CELLS, cells),
+                  _rows(spark, schemas.ACCESS_POINTS, []), _rows(spark, schemas.CATEGORIES, categories))
+    buildings = {(r.site_id, r.poi_id, r.category_id) for r in c.buildings.collect()}
+    areas = {(r.site_id, r.poi_id, r.category_id) for r in c.areas.collect()}
+    assert buildings == {("0000A001", "0000000001", "C00000000000001")}
+    assert areas == {("0000A002", "0000000003", "C00000000000002")}
+    places = {(r.site_id, r.place_id) for r in c.cell_places.collect()}
+    assert ("0000A001", "C00000000000001" + "11" + "22" + "33" + "00" + "TM" + "000000000001") in places
