@@ -41,6 +41,7 @@ def resolve(spark, rows):
 
 
 def test_four_spellings_of_one_unit_give_one_key(spark):
+    # Made-up addresses of one unit in the made-up registry, written four ways.
     rows = [(1, "가나특별시 다라구 사아로 45", "102동 1503호"),
             (2, "가나 다라구 마바동 사아로 45", "102동 1503호"),
             (3, "다라구 마바동 120-3번지", "102동 1503호"),
@@ -54,6 +55,7 @@ def test_four_spellings_of_one_unit_give_one_key(spark):
 
 
 def test_ambiguous_or_unknown_addresses_stay_unmatched(spark):
+    # Made-up addresses against the made-up registry.
     rows = [(1, "가나특별시 다라구 사아로 45", "15층"),  # two named blocks, none given
             (2, "가나특별시 다라구 없는로 1", "1호"),
             (3, "가나특별시 다라구 카타길 9", ""),  # the only, unnamed block
@@ -65,6 +67,7 @@ def test_ambiguous_or_unknown_addresses_stay_unmatched(spark):
 
 
 def test_external_parts_key_the_rejects(spark):
+    # Made-up first-pass rejects and externally resolved parts.
     keys = spark.createDataFrame([(1, None, 0, 0, AD.PLACEHOLDER_KEY, "unmatched"),
                                   (2, None, 0, 0, AD.PLACEHOLDER_KEY, "unmatched"),
                                   (3, None, 0, 0, AD.PLACEHOLDER_KEY, "unmatched")],
