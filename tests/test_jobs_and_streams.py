@@ -11,6 +11,7 @@ from linescope.plans import jobs
 from linescope.plans.common import Tables
 from linescope.plans.oracle import reference_sql
 from linescope.sources import schemas
+from linescope.sources.readers import in_period
 from linescope.sources.sinks import replace_partitions
 from linescope.streaming import intake
 
@@ -27,6 +28,9 @@ def test_day_replacement_is_idempotent_and_empties_lost_days(spark, sf_small):
     again = spark.read.parquet(out)
     assert again.where(F.col("dt") == "2026-11-03").count() == 0
     assert again.count() == first - pings.where(F.col("dt") == "2026-11-03").count()
+    # A period read of the written table prunes partitions rather than filtering rows.
+    plan = in_period(again, "2026-11-04", "2026-11-05")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2026-11-04" in plan
 
 
 def test_weekly_job_fails_on_a_weekday_and_writes_nothing(spark, sf_small):
