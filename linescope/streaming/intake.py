@@ -42,6 +42,12 @@ def _same_key(left: DataFrame, right: DataFrame, cols) -> Column:
     return functools.reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _day_range(batch: DataFrame):
+    """First and last day of a batch (one aggregate row), so reads of stored
+    rows can skip files of other days by their statistics."""
+    return batch.agg(F.min("dt"), F.max("dt")).first()
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -66,8 +72,10 @@ def ping_stream_dedup(pings: DataFrame, table: str, checkpoint: str, trigger: di
         firsts = batch.groupBy(*PING_KEY).agg(F.min("received_at").alias("first_received_at"))
         earlier = _earlier(spark, table, batch_id)
         if earlier is not None:
+            lo, hi = _day_range(batch)
             days = batch.select("dt").distinct()
-            seen = earlier.join(days, "dt", "left_semi").select(*PING_KEY).alias("s")
+            seen = (earlier.where(F.col("dt").between(F.lit(lo), F.lit(hi)))
+                    .join(days, "dt", "left_semi").select(*PING_KEY).alias("s"))
             f = firsts.alias("f")
             firsts = f.join(seen, _same_key(f, seen, PING_KEY), "left_anti")
         _write_batch(firsts, table, batch_id)
@@ -100,7 +108,9 @@ def stream_dwell_by_band(pings: DataFrame, cells: DataFrame, base: str, checkpoi
         _write_batch(batch.select(*PING_KEY, "received_at"), raw, batch_id)
         touched = batch.select("subscriber_id", "dt").distinct()
         _write_batch(touched, touched_path, batch_id)
-        stored = (spark.read.parquet(raw).where(F.col("batch_id") <= batch_id)
+        lo, hi = _day_range(batch)
+        stored = (spark.read.parquet(raw)
+                  .where((F.col("batch_id") <= batch_id) & F.col("dt").between(F.lit(lo), F.lit(hi)))
                   .join(touched, ["subscriber_id", "dt"], "left_semi"))
         _write_batch(V.dwell_by_band(V.dwell_intervals(stored), cells), dwell_path, batch_id)
 
