@@ -81,7 +81,7 @@ def test_ping_streams_restart_without_loss_or_duplicates(spark, sf_small):
     intake.stream_dwell_by_band(_stream(spark, src), cells, os.path.join(run, "dwell"),
                                 os.path.join(run, "ck2")).awaitTermination()
     ok, msg = compare(intake.read_deduplicated_pings(spark, os.path.join(run, "dedup")),
-                      reference_sql("ping_stream_dedup"), sf_small)
+                      reference_sql("first_arrival_pings"), sf_small)
     assert ok, msg
     ok, msg = compare(intake.read_current_dwell(spark, os.path.join(run, "dwell")),
                       reference_sql("dwell_by_band"), sf_small)
