@@ -153,7 +153,7 @@ def payment_monthly_job(spark: SparkSession, base_dir: str, run_date=DEFAULT_MON
     if not is_month_end(day):
         t = Tables(spark, base_dir)
         return P.monthly_spend(P.daily_spend(P.ledger_from_raw(t.payments, t.subscribers, t.categories))) \
-            .limit(0).select(*columns)
+            .where(F.lit(False)).select(*columns)
     out = _out(spark, out_dir, "monthly_spend")
     if daily_dir is None:
         payment_daily_job(spark, base_dir, first, day, out_dir=os.path.join(out, "daily"))
@@ -197,10 +197,12 @@ def demographic_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_END, out_d
             .select("subscriber_id", "usage_month", "married", "has_child"))
 
 
-def mobility_profile_job(spark: SparkSession, base_dir: str, end_date=DEFAULT_END, out_dir: str | None = None
-                         ) -> DataFrame:
+def mobility_profile_job(spark: SparkSession, base_dir: str, end_date=DEFAULT_END, out_dir: str | None = None,
+                         catalogue_dir: str | None = None) -> DataFrame:
     """For the 14 days ending on a Sunday: write transport modes, activity
-    radius and commute, then replace that week's mobility profile partition."""
+    radius and commute, then replace that week's mobility profile partition.
+    Housing types come from the cell map published by the catalogue job in
+    ``catalogue_dir``; without one the catalogue is rebuilt for this run."""
     start, end = MO.window_days(end_date)
     t = Tables(spark, base_dir)
     out = _out(spark, out_dir, "mobility")
@@ -218,9 +220,13 @@ def mobility_profile_job(spark: SparkSession, base_dir: str, end_date=DEFAULT_EN
         replace_partition_values(df.withColumn("window_start", F.lit(start)), os.path.join(out, name), "window_start")
     written = {name: _read(spark, os.path.join(out, name)).where(F.col("window_start") == F.lit(start))
                .drop("window_start") for name in parts}
-    cat = Catalogue.of(spark, base_dir)
-    residences = MO.nearest_residence(MO.home_locations(t.home_profiles, end),
-                                      MO.residential_places(cat.cell_places, cat.categories, cat.cells))
+    if catalogue_dir is not None:
+        cell_places = _read(spark, os.path.join(catalogue_dir, "cell_places"))
+        residential = MO.residential_places(cell_places, t.categories, t.cells)
+    else:
+        cat = Catalogue.of(spark, base_dir)
+        residential = MO.residential_places(cat.cell_places, cat.categories, cat.cells)
+    residences = MO.nearest_residence(MO.home_locations(t.home_profiles, end), residential)
     profile = MO.mobility_profile(t.home_profiles, written["transport_modes"], written["activity_radius"],
                                   written["commute_metrics"], residences, end)
     path = os.path.join(out, "mobility_profile")

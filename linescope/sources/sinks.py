@@ -37,7 +37,7 @@ def replace_partitions(df: DataFrame, path: str, start, end=None, date_col: str
         present = {r[0] for r in out.select(date_col).distinct().collect()}
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(date_col, *extra_partition_cols).parquet(path))
-        empty = out.limit(0).drop(date_col, *extra_partition_cols)
+        empty = out.where(F.lit(False)).drop(date_col, *extra_partition_cols)
         for day in _days(lo, hi):
             if day not in present:
                 empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")

@@ -31,7 +31,7 @@ def brute_force(cells, categories):
 def test_keyword_classifier_matches_brute_force(spark, sf_mid):
     t = Tables(spark, sf_mid)
     cleaned = PL.clean_cells(t.cells)
-    claimed = cleaned.select("site_id", "sector_id").limit(0)
+    claimed = cleaned.select("site_id", "sector_id").where("false")
     got = {tuple(r) for r in PL.classify_by_keyword(cleaned, claimed, t.categories).collect()}
     want = brute_force([r.asDict() for r in cleaned.collect()], [r.asDict() for r in t.categories.collect()])
     assert got == want and len(got) > 0
