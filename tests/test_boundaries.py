@@ -89,3 +89,28 @@ def test_label_cleaning_and_bigrams(spark):
 def test_amount_text(spark):
     df = spark.createDataFrame([("1,200",), ("",), ("N/A",), ("12",)], "a string")
     assert [r.v for r in df.select(parse_amount("a").alias("v")).collect()] == [1200, None, None, 12]
+
+
+def test_preferred_address_rank_with_only_area_and_other(spark):
+    from linescope.operators import master as M
+    lines = spark.createDataFrame([(1, 10, 100), (2, 20, 200), (3, 30, 300)],
+                                  "subscriber_id long, customer_id long, account_id long")
+    billing = spark.createDataFrame([(100, None, None)], "account_id long, billing_email string, "
+                                                         "billing_address_id long")
+    addresses = spark.createDataFrame([(10, None, 9001), (20, None, 9002), (30, None, None)],
+                                      "customer_id long, signup_address_id long, other_address_id long")
+    location = spark.createDataFrame([(1, MON, "11110101"), (3, MON, None)],
+                                      "subscriber_id long, dt date, night_area_code string")
+    got = {r.subscriber_id: (r.address_id, r.address_rank)
+           for r in M.preferred_address(lines, billing, addresses, location).collect()}
+    assert got == {1: (9001, 3), 2: (9002, 4), 3: (None, 5)}
+
+
+def test_hours_three_and_four_fall_in_different_bands(spark):
+    from linescope.operators import payments as P
+    ledger = spark.createDataFrame([(1, MON, 3, 1, "P1", 100), (2, MON, 4, 1, "P1", 200)],
+                                   "payment_id long, dt date, hour int, subscriber_id long, profile_id string, "
+                                   "amount long")
+    r = P.daily_spend(ledger).first()
+    assert (r.count_00_03, r.amount_00_03, r.count_04_09, r.amount_04_09, r.pay_count, r.is_weekday) == \
+        (1, 100, 1, 200, 2, 1)
