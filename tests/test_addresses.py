@@ -84,3 +84,27 @@ def test_external_parts_key_the_rejects(spark):
     assert got[3] == (AD.PLACEHOLDER_KEY, "unmatched")
     report = {r.status: r.addresses for r in AD.resolution_report(AD.merge_external_resolutions(keys, ext)).collect()}
     assert report == {"matched": 0, "external": 1, "malformed": 1, "unmatched": 1}
+
+
+def test_hand_tried_address_shapes(spark):
+    fields = schemas.BUILDINGS.fieldNames()
+    base = dict(legal_area_code="1111010100", province="가나특별시", city_district="다라구",
+                legal_neighbourhood="마바동", village="", mountain_flag="0", lot=300, sub_lot=0,
+                road_code="111104100002", road="하나로", basement_flag="0", number=12, sub_number=3,
+                name="하나빌딩", block_name="", building_id="B4", neighbourhood_seq="01", admin_code="1111051000",
+                admin_neighbourhood="마바1동")
+    # Made-up registry rows: a building with a sub-number and one in a two-word city and district.
+    extra = [base, dict(base, city_district="갑시 을구", legal_neighbourhood="병동", admin_neighbourhood="병동",
+                        lot=77, road="정로", number=5, sub_number=0, building_id="B5")]
+    b = building_rows(spark).unionByName(
+        spark.createDataFrame([tuple(r[f] for f in fields) for r in extra], schemas.BUILDINGS))
+    # Made-up addresses in the five shapes.
+    adr = addresses(spark, [(1, "가나특별시 다라구 하나로 12-3", "5층"),
+                            (2, "가나특별시 갑시 을구 병동 77", "1203호"),
+                            (3, "가나 다라구 마바동 7번지 (자차빌라)", ""),
+                            (4, "가나특별시 다라구 마바1동 120-3", "102동 B01호"),
+                            (5, "다라구 마바동 120-3", "101동 1502호")])
+    resolved = AD.resolve_buildings(adr, AD.standardize_addresses(adr), AD.build_gazetteer(b))
+    keys = {r.address_id: (r.building_id, r.floor, r.unit)
+            for r in AD.address_keys(resolved, AD.resolve_units(adr), b).collect()}
+    assert keys == {1: ("B4", 5, 0), 2: ("B5", 12, 1203), 3: ("B3", 0, 0), 4: ("B2", 0, 0), 5: ("B1", 15, 1502)}
