@@ -55,19 +55,19 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, sep: str
                  null_value: str = "\\N") -> DataFrame:
     """Read a headerless extract split on a control character.
 
-    Every field is read as text (an explicit all-text schema, no inference), then
-    cast to ``schema`` with ``try_cast`` so a bad value becomes NULL instead of
-    failing the job. ``null_value`` is the extract's NULL marker, so an empty
-    field stays an empty string.
+    Lines are read as text and split on ``sep``, so a field equal to
+    ``null_value`` is NULL while an empty field stays an empty string (the CSV
+    reader cannot tell the two apart without quoting). Missing trailing fields
+    are NULL. Each field is then cast to ``schema`` with ``try_cast``, so a bad
+    value becomes NULL instead of failing the job.
     """
-    raw = (spark.read.schema(schemas.all_text(schema))
-           .option("sep", sep).option("quote", "\u0000").option("escape", "\u0000")
-           .option("header", "false").option("nullValue", null_value).option("emptyValue", "")
-           .option("mode", "PERMISSIVE")
-           .csv(path))
-    return raw.select([F.col(f.name).try_cast(f.dataType).alias(f.name)
-                       if not isinstance(f.dataType, T.StringType) else F.col(f.name)
-                       for f in schema.fields])
+    parts = F.split(F.col("value"), re.escape(sep), -1)
+    fields = []
+    for i, f in enumerate(schema.fields):
+        text = F.get(parts, i)
+        text = F.when(text == F.lit(null_value), F.lit(None).cast("string")).otherwise(text)
+        fields.append((text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)).alias(f.name))
+    return spark.read.text(path).select(*fields)
 
 
 REGISTRY_ENCODING = "x-windows-949"
