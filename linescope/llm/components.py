@@ -1,0 +1,38 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linescope.llm.frames import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links(a, b)``; root is the smallest node
+    reachable.
+
+    Alternates large-star and small-star steps: each node links its larger, then
+    its smaller neighbours to the smallest one it knows. The number of links never
+    grows and falls to one per node within a logarithmic number of steps. The
+    minimum of each node is found by a combinable aggregate, so a node with very
+    many links is no burden."""
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct(), "links")
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        # Large star: larger neighbours go to the smallest known node.
+        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        # Small star: smaller neighbours and the node itself go to the smallest.
+        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(low, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(low.select("a", F.col("m").alias("b"))).distinct())
+        links = stored(small, "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("root"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
