@@ -114,7 +114,7 @@ def passage_blocks(items: DataFrame, block_bytes: int = 4 << 20, id_col: str = "
                    **limits) -> Iterator[Passages]:
     """The benchmark in blocks of about ``block_bytes`` of text."""
     block, held = [], 0
-    for key, text in items.select(F.col(id_col), utf8(text_col)).toLocalIterator():
+    for key, text in items.select(F.col(id_col), utf8(items, text_col)).toLocalIterator():
         block.append((key, bytes(text)))
         held += len(text)
         if held >= block_bytes:
@@ -127,7 +127,7 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                   item_col: str = "item_id", **limits) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): each document that holds
     an item, with the best place of that item in it."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), utf8(docs, text_col).alias("text"))
     kinds = [texts.schema["doc_id"].dataType.simpleString(), items.schema[item_col].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, first_word long, n_words long, similarity double"
 
@@ -151,5 +151,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
         return clean
 
     for passages in passage_blocks(items, **limits):
-        docs = docs.filter(clean_of(passages)(utf8(text_col)))
+        docs = docs.filter(clean_of(passages)(utf8(docs, text_col)))
     return docs

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from linescope.session import run_dir
 
+BATCH_BYTES = 4 << 20
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def utf8(column: str) -> Column:
-    """A text column as UTF-8 bytes; null is the empty text."""
+def utf8(df: DataFrame, column: str) -> Column:
+    """A text column as UTF-8 bytes; null is the empty text.
+
+    Texts may be long, so the session's Arrow batches are bounded by their bytes
+    from here on, not by their rows alone."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 

@@ -185,7 +185,7 @@ def learn_field(docs: DataFrame, labels: DataFrame, sample: int = 3000, id_col:
         for batch in batches:
             yield pd.DataFrame({"masks": [describe(t)[0] for t in batch["text"]], "label": batch["label"]})
 
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    texts = docs.select(F.col(id_col).alias("id"), utf8(docs, text_col).alias("text")).join(F.broadcast(chosen), "id")
     rows = texts.select("text", "label").mapInPandas(lines, "masks array<int>, label int").collect()
     return fit_field(sorted((list(r.masks), r.label) for r in rows))
 
@@ -216,10 +216,10 @@ def judge(text: Column, field: LineField, min_words: int = 20, max_repeat_pct: i
 def quality_report(docs: DataFrame, field: LineField, id_col: str = "doc_id", text_col: str = "text",
                    **limits) -> DataFrame:
     """One row per text: its counts, the base verdict and the final verdict."""
-    judged = docs.select(F.col(id_col), judge(utf8(text_col), field, **limits).alias("found"))
+    judged = docs.select(F.col(id_col), judge(utf8(docs, text_col), field, **limits).alias("found"))
     return judged.select(id_col, "found.*")
 
 
 def keep_good(docs: DataFrame, field: LineField, text_col: str = "text", **limits) -> DataFrame:
     """The rows whose text passes, unchanged."""
-    return docs.filter(judge(utf8(text_col), field, **limits)["kept"])
+    return docs.filter(judge(utf8(docs, text_col), field, **limits)["kept"])

@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_co
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, size) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), of(utf8(text_col)).alias("print"))
+    return docs.select(F.col(id_col).alias("doc_id"), of(utf8(docs, text_col)).alias("print"))
 
 
 def position_lists(distance: int) -> list[int]:

@@ -46,7 +46,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
             yield frame.astype({"doc_id": batch["doc_id"].dtype})
 
     schema = f"doc_id {kept_id}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
-    return docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")).mapInPandas(cut, schema)
+    return docs.select(F.col(id_col).alias("doc_id"), utf8(docs, text_col).alias("text")).mapInPandas(cut, schema)
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:

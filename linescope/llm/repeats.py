@@ -189,7 +189,7 @@ class RepeatSearch:
         if length < 2 * GRAM:
             raise ValueError(f"length must be at least {2 * GRAM}")
         self.length, self.crowded, self.task_segments = length, crowded, task_segments
-        own = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
+        own = docs.select(F.col(id_col).alias("doc_id"), utf8(docs, text_col).alias("text"))
         own = own.withColumn("digest", F.unhex(F.sha2("text", 256)))
         digested = own.withColumn("n_bytes", F.octet_length("text").cast("long"))
 
@@ -324,7 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         return pd.Series([inner(t, s) for t, s in zip(texts, spans)])
 
     found = search.spans().withColumnRenamed("spans", "repeated_spans").withColumnRenamed("digest", "repeated_digest")
-    joined = docs.join(found, F.unhex(F.sha2(utf8(text_col), 256)) == found["repeated_digest"], "left")
+    joined = docs.join(found, F.unhex(F.sha2(utf8(docs, text_col), 256)) == found["repeated_digest"], "left")
     cut = joined.filter("repeated_spans IS NOT NULL").withColumn(text_col, rest(F.col(text_col), F.col("repeated_spans")))
     cut = cut.filter(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"))
     return joined.filter("repeated_spans IS NULL").select(docs.columns).unionByName(cut.select(docs.columns))
