@@ -9,9 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linescope.llm import contamination, line_labels, near_copies, packing, repeats
-from linescope.llm.frames import read
+from linescope.llm import (class_model, contamination, line_labels, near_copies, packing, passage_attention, repeats,
+                           web_archives)
+from linescope.llm import main_text as pages
+from linescope.llm import token_counts as counts
+from linescope.llm.frames import read, utf8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,3 +46,39 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its place."""
     return contamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of each document, and whether it exceeds 1024 tokens."""
+    return counts.token_counts(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return pages.extract(read(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages written to archives, as read back from them."""
+    return web_archives.archive_round_trip(read(spark, folder, "pages"))
+
+
+def one_in(parts: int, rest: int):
+    """Whether an id's checksum leaves ``rest`` when divided by ``parts``; false for null ids."""
+    return lambda key: F.coalesce(F.crc32(key.cast("string").cast("binary")) % parts == rest, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from labels outside of the held-out fifth."""
+    docs, held_out = read(spark, folder, "documents"), one_in(5, 0)
+    model = passage_attention.learn(docs, read(spark, folder, "labels"), held_out)
+    return passage_attention.score(docs, model, held_out)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a class model and under word counts,
+    both learned from the documents outside of a held-out seventh."""
+    docs, held_out = read(spark, folder, "documents"), one_in(7, 2)
+    training = docs.filter(~held_out(F.col("doc_id"))).select(utf8(docs, "text").alias("text"))
+    model, words = class_model.learn(training)
+    return class_model.score(docs, model, words, held_out)

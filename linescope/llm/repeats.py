@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from linescope.llm.frames import stored, utf8
 
 GRAM = 32
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -185,7 +185,7 @@ class RepeatSearch:
     segments of an anchor from which on they are counted by digest."""
 
     def __init__(self, docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                 crowded: int = 10_000, task_segments: int = 4_000):
+                 crowded: int = 10_000, task_segments: int = 2_000):
         if length < 2 * GRAM:
             raise ValueError(f"length must be at least {2 * GRAM}")
         self.length, self.crowded, self.task_segments = length, crowded, task_segments

@@ -8,7 +8,6 @@ that a worker has met lately need not be encoded again.
 from __future__ import annotations
 
 import functools
-import json
 import re
 
 import numpy as np
@@ -33,11 +32,10 @@ class PieceIds:
     """Ids by piece. The pieces of the last ``room`` to twice as many misses are
     held, so a worker's memory stays bounded and common words stay known."""
 
-    def __init__(self, path: str, room: int = 400_000):
+    def __init__(self, path: str, room: int = 250_000):
         self.tokenizer, self.room = Tokenizer.from_file(path), room
         self.model, self.letters = self.tokenizer.model, byte_letters()
-        with open(path, encoding="utf-8") as file:
-            self.lowers = '"Lowercase"' in json.dumps(json.load(file)["normalizer"])
+        self.lowers = "Lowercase" in str(self.tokenizer.normalizer)
         outer = self
 
         class Held(dict):
