@@ -112,7 +112,7 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.ndarray:
             table[old] -= row
             table[:, old] -= column
             table[old, old] -= own
-            rows, columns = table.sum(1), table.sum(0)
+            rows, columns = table.sum(1) + column, table.sum(0) + row
             # What each class pair sum would be with the unit in each class.
             better = (gain(table + row) - gain(table)).sum(1) + (gain(table.T + column) - gain(table.T)).sum(1)
             corner = table.diagonal()

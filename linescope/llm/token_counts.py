@@ -49,7 +49,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, cache: str
 
     new = texts.join(missing, (texts["digest"] == missing["missing_digest"])
                      & texts["doc_id"].eqNullSafe(missing["first_id"]), "left_semi")
-    new.select("digest", "text").mapInPandas(count, CACHE).write.mode("append").parquet(folder)
+    new.select("digest", "text").mapInPandas(count, CACHE).dropDuplicates(["digest"]).write.mode("append").parquet(folder)
 
     counts = spark.read.schema(CACHE).parquet(folder).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
