@@ -203,18 +203,19 @@ class RepeatSearch:
 
         id_type = own.schema["doc_id"].dataType.simpleString()
         marks = stored(digested.select("doc_id", "digest", "n_bytes", "text").mapInPandas(
-            mark, f"doc_id {id_type}, digest binary, n_bytes long, anchors array<long>, begins array<long>, "
-                  "counts array<long>"), "anchors")
+            mark, f"doc_id {id_type}, digest binary, n_bytes long, anchors array<long>, begins array<int>, "
+                  "counts array<int>"), "anchors")
         self.rows = marks.select("doc_id", "digest", "n_bytes")
-        copies = marks.groupBy("digest").agg(
+        # Each different text once, under a short number that stands for it while anchors are dealt out.
+        distinct = stored(marks.groupBy("digest").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
             F.any_value(F.arrays_zip("anchors", "begins", "counts")).alias("spots"))
-        spots = stored(copies.select("digest", "copies", "first_id", F.explode("spots").alias("spot"))
-                       .select("digest", "copies", "first_id", "spot.*"), "spots")
+            .withColumn("number", F.monotonically_increasing_id()), "distinct-texts")
+        spots = distinct.select("number", "copies", F.explode("spots").alias("spot")).select("number", "copies", "spot.*")
         known = spots.groupBy("anchors").agg(F.sum("copies").alias("n")).filter("n > 1").select("anchors")
-        chosen = spots.join(known, "anchors", "left_semi").groupBy("digest").agg(
-            F.any_value("copies").alias("copies"), F.any_value("first_id").alias("first_id"),
+        repeated = spots.drop("copies").join(known, "anchors", "left_semi").groupBy("number").agg(
             F.collect_list(F.struct("anchors", "begins", "counts")).alias("spots"))
+        chosen = distinct.drop("spots").join(repeated, "number").drop("number")
         same = (own["digest"] == chosen["digest"]) & own["doc_id"].eqNullSafe(chosen["first_id"])
         self.texts = stored(own.join(chosen, same).select(own["digest"], "text", "copies", "spots"), "repeated-texts")
 
@@ -223,19 +224,24 @@ class RepeatSearch:
         equal texts; ``repeat`` is a hash of the repeated string."""
         length = self.length
 
-        def cut(batches):
-            for batch in batches:
-                rows = []
-                for digest, text, copies, spots in zip(*(batch[c] for c in ("digest", "text", "copies", "spots"))):
-                    for spot in spots:
-                        at = spot["begins"]
-                        part = text[at:at + spot["counts"] + length - 1]
-                        rows.append((hashlib.blake2b(part, digest_size=16).digest(), spot["anchors"], digest, at, copies, part))
-                yield pd.DataFrame(rows, columns=["segment", "anchor", "digest", "at", "copies", "part"])
-
-        cuts = stored(self.texts.mapInPandas(
-            cut, "segment binary, anchor long, digest binary, at long, copies long, part binary"), "segments")
-        distinct = stored(cuts.groupBy("segment", "anchor", "part").agg(F.sum("copies").alias("copies")), "distinct-segments")
+        def cut(*columns):
+            def run(batches):
+                for batch in batches:
+                    rows = []
+                    for digest, text, copies, spots in zip(*(batch[c] for c in ("digest", "text", "copies", "spots"))):
+                        for spot in spots:
+                            at = spot["begins"]
+                            part = text[at:at + spot["counts"] + length - 1]
+                            name = hashlib.blake2b(part, digest_size=16).digest()
+                            rows.append((name, spot["anchors"], digest, at, copies, part))
+                    yield pd.DataFrame(rows, columns=["segment", "anchor", "digest", "at", "copies", "part"])[list(columns)]
+            return run
+
+        # Cut twice, so that the segments' bytes are kept once for equal ones.
+        cuts = self.texts.mapInPandas(cut("segment", "digest", "at"), "segment binary, digest binary, at long")
+        distinct = stored(self.texts.mapInPandas(
+            cut("segment", "anchor", "copies", "part"), "segment binary, anchor long, copies long, part binary")
+            .groupBy("segment", "anchor", "part").agg(F.sum("copies").alias("copies")), "distinct-segments")
         crowds = distinct.groupBy("anchor").count().filter(F.col("count") > self.crowded).select("anchor")
         tasks = max(1, -(-distinct.count() // self.task_segments))
 
