@@ -2,7 +2,7 @@
 
 A string of ``length`` bytes that starts at two places is found as follows.
 
-1. Each start belongs to an anchor: the leftmost smallest 32-byte hash within its
+1. Each start belongs to an anchor: the leftmost smallest 64-byte hash within its
    ``length`` bytes. Equal strings have equal anchors, so all starts that can match
    meet under one anchor hash. Neighbouring starts mostly share an anchor and stay
    together as one segment.
@@ -11,7 +11,9 @@ A string of ``length`` bytes that starts at two places is found as follows.
 3. Segments are dealt out by anchor. Each task builds the suffix array of its
    segments with the common-prefix lengths of neighbours, and a stack scan yields
    the interval tree. Intervals whose occurrences differ in the byte to their left
-   are maximal repeats and are returned with all their occurrences. A repeat
+   are maximal repeats. Each occurrence is returned once, with the longest repeat
+   that starts there; shorter ones that hold it too are found over ``parent``. So
+   the tree is given whole and its rows grow with the occurrences alone. A repeat
    longer than a segment comes as overlapping groups, one per segment.
 4. An anchor with very many different surroundings would fill a task. There, equal
    strings of ``length`` bytes are counted by digest with a combinable aggregate.
@@ -33,7 +35,8 @@ from pyspark.sql import functions as F
 
 from linescope.llm.frames import stored, utf8
 
-GRAM = 32
+# Long enough that few anchors meet by a common phrase alone.
+GRAM = 64
 BLOCK = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
@@ -103,10 +106,12 @@ def segments(texts: list[bytes], length: int) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"row": [], "anchor": [], "start": [], "starts": []}, dtype="int64")
 
 
-def maximal_repeats(texts: list[bytes], copies: list[int], length: int) -> list[tuple[int, int, int, int]]:
-    """(group, text number, start, length) for each occurrence of each maximal
-    repeat of at least ``length`` bytes. The start of a text counts as a change to
-    the left. A text with copies repeats itself."""
+def maximal_repeats(texts: list[bytes], copies: list[int], length: int) -> list[tuple[int, int | None, int, int, int]]:
+    """(group, parent, text number, start, length): each place where a maximal repeat
+    of at least ``length`` bytes starts, with the longest one there. The parent is the
+    next shorter repeat that all places of the group share; its places are its own and
+    those of its children. The start of a text counts as a change to the left. A text
+    with copies repeats itself."""
     # Two entries stand for any number of copies.
     number = np.repeat(np.arange(len(texts)), np.minimum(copies, 2))
     sizes = np.array([len(texts[i]) for i in number])
@@ -146,13 +151,22 @@ def maximal_repeats(texts: list[bytes], copies: list[int], length: int) -> list[
             low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
         return low
 
-    found = []
+    group_at: list[int | None] = [None] * len(array)
+    sizes_of: dict[int, int] = {}
+    parents: dict[int, int] = {}
+    orphans: list[tuple[int, int]] = []  # (first position, group) of groups without a parent so far
 
     def report(size: int, begin: int, end: int) -> None:
-        members = array[begin:end]
-        if len({left[i] for i in members}) > 1:
-            name = xxhash.xxh64_intdigest(suffixes[members[0]][:size]) - (1 << 63)
-            found.extend({(name, int(number[owner[i]]), int(starts[i] - first[owner[i]]), size) for i in members})
+        if len({left[i] for i in array[begin:end]}) < 2:
+            return
+        name = xxhash.xxh64_intdigest(suffixes[array[begin]][:size]) - (1 << 63)
+        sizes_of[name] = size
+        while orphans and orphans[-1][0] >= begin:
+            parents[orphans.pop()[1]] = name
+        orphans.append((begin, name))
+        for at in range(begin, end):
+            if group_at[at] is None:
+                group_at[at] = name
 
     stack: list[tuple[int, int]] = []
     for i in range(1, len(array) + 1):
@@ -163,7 +177,8 @@ def maximal_repeats(texts: list[bytes], copies: list[int], length: int) -> list[
             report(size, begin, i)
         if shared and (not stack or stack[-1][0] < shared):
             stack.append((shared, begin))
-    return found
+    return list({(name, parents.get(name), int(number[owner[i]]), int(starts[i] - first[owner[i]]), sizes_of[name]): None
+                 for name, i in zip(group_at, array) if name is not None})
 
 
 def union_spans(starts, lengths) -> list[tuple[int, int]]:
@@ -220,8 +235,8 @@ class RepeatSearch:
         self.texts = stored(own.join(chosen, same).select(own["digest"], "text", "copies", "spots"), "repeated-texts")
 
     def groups(self) -> DataFrame:
-        """(repeat, digest, start, length): each occurrence of each group, once for
-        equal texts; ``repeat`` is a hash of the repeated string."""
+        """(repeat, parent, digest, start, length): each occurrence with the longest
+        repeat there, once for equal texts; ``repeat`` is a hash of the repeated string."""
         length = self.length
 
         def cut(*columns):
@@ -247,10 +262,11 @@ class RepeatSearch:
 
         def search(frame: pd.DataFrame) -> pd.DataFrame:
             found = maximal_repeats(frame["part"].tolist(), frame["copies"].tolist(), length)
-            out = pd.DataFrame(found, columns=["repeat", "row", "from", "length"], dtype="int64")
-            return out.assign(segment=frame["segment"].to_numpy()[out.pop("row")])[["repeat", "segment", "from", "length"]]
+            out = pd.DataFrame(found, columns=["repeat", "parent", "row", "from", "length"]).astype(
+                {"repeat": "int64", "parent": "Int64", "row": "int64", "from": "int64", "length": "int64"})
+            return out.assign(segment=frame["segment"].to_numpy()[out.pop("row")])[["repeat", "parent", "segment", "from", "length"]]
 
-        schema = "repeat long, segment binary, `from` long, length long"
+        schema = "repeat long, parent long, segment binary, `from` long, length long"
         calm = distinct.join(crowds, "anchor", "left_anti")
         found = calm.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks))).applyInPandas(search, schema)
 
@@ -263,10 +279,10 @@ class RepeatSearch:
         single = distinct.join(crowds, "anchor", "left_semi").mapInPandas(
             windows, "name binary, segment binary, `from` long, copies long")
         twice = single.groupBy("name").agg(F.sum("copies").alias("n")).filter("n > 1").select("name")
-        counted = single.join(twice, "name").select(F.xxhash64("name").alias("repeat"), "segment", "from",
+        counted = single.join(twice, "name").select(F.xxhash64("name").alias("repeat"), F.lit(None).cast("long").alias("parent"), "segment", "from",
                                                     F.lit(length).cast("long").alias("length"))
         everything = found.unionByName(counted).join(cuts.select("segment", "digest", "at"), "segment")
-        return everything.select("repeat", "digest", (F.col("at") + F.col("from")).alias("start"), "length")
+        return everything.select("repeat", "parent", "digest", (F.col("at") + F.col("from")).alias("start"), "length")
 
     def spans(self) -> DataFrame:
         """(digest, spans): the joined repeated spans of each text that has any."""

@@ -236,11 +236,14 @@ def test_maximal_repeats_have_all_occurrences():
     rng = random.Random(8)
     common = bytes(rng.randrange(97, 123) for _ in range(90))
     texts = [b"1" + common + b"2", b"3" + common + b"4", b"5" + common[:70] + b"6"]
-    found = {}
-    for group, text, start, size in repeats.maximal_repeats(texts, [1, 1, 1], 64):
-        found.setdefault((group, size), set()).add((text, start))
-    assert sorted((size, sorted(places)) for (_, size), places in found.items()) == [
-        (70, [(0, 1), (1, 1), (2, 1)]), (90, [(0, 1), (1, 1)])]
+    found, parents = {}, {}
+    for group, parent, text, start, size in repeats.maximal_repeats(texts, [1, 1, 1], 64):
+        parents[group] = parent
+        while group is not None:  # a place belongs to its group and to all groups above
+            found.setdefault(group, set()).add((text, start))
+            group = parents.get(group, parent if group != parent else None)
+    long, = [g for g, p in parents.items() if p is not None]
+    assert found == {long: {(0, 1), (1, 1)}, parents[long]: {(0, 1), (1, 1), (2, 1)}}
 
 
 def test_benchmark_passages(spark, docs, texts, nothing):
