@@ -18,7 +18,6 @@ from linescope.functions import fixed_digits
 FORMS = ["road", "legal_road", "lot", "admin_lot"]
 PLACEHOLDER_KEY = "1" + "0" * 48
 KEY_LENGTH = 49
-SIBLING_MAX = 10  # numbered sibling neighbourhoods tried: 1동 .. 10동
 
 ADDRESS_COLS = ["address_id", "customer_id", "base", "detail", "updated_at"]
 
@@ -134,10 +133,10 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
     """Clean each current address and expand it into ranked candidate keys.
 
     One row per (address, candidate): ``prefix`` is a gazetteer lookup key
-    without its block part, ``form`` the key form, ``block`` the block named
+    without its block part and without the neighbourhood's number, ``form`` the
+    key form, ``neighbourhood`` its name as written, ``block`` the block named
     in the detail (NULL if none) and ``priority`` the candidate's rank: the
-    province as written (0), the province left out (1), then spelling
-    variants of a numbered neighbourhood (2).
+    province as written (0) or left out (1).
     """
     a = addresses.select("address_id", "base", "detail", clean_text("base").alias("clean_base"))
     toks = _tokens(F.col("clean_base"))
@@ -194,43 +193,47 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
         F.struct(F.lit("").alias("p"), F.array_join(hd, " ").alias("cd"), F.lit(1).alias("prio")))
     cand = shaped.select("address_id", "block", "_no", "_sub", "s.*", F.explode(heads).alias("h"))
     cand = cand.where(F.col("h.p").isNotNull() & (F.col("h.cd") != ""))
-    # Numbered-neighbourhood siblings: '가나1동' also tries '가나동', '가나동' tries '가나1동' .. '가나10동'.
-    nbw = _at("mid", 1)
-    stem = F.regexp_extract(nbw, r"^(.*?)[0-9]*(동)$", 1)
-    siblings = F.when(
-        F.col("form").isin("lot", "admin_lot", "legal_road") & nbw.rlike("[^0-9]동$|[0-9]동$"),
-        F.when(nbw.rlike("[0-9]동$"), F.array(F.concat(stem, F.lit("동"))))
-        .otherwise(F.transform(F.sequence(F.lit(1), F.lit(SIBLING_MAX)),
-                               lambda i: F.concat(stem, i.cast("string"), F.lit("동")))))
-    variants = F.concat(F.array(nbw), F.coalesce(siblings, F.array().cast("array<string>")))
-    cand = cand.select("address_id", "block", "_no", "_sub", "form", "mid", "h",
-                       F.posexplode(variants).alias("_v", "_nbw"))
-    # Lot forms leave the village out of the prefix and carry it apart, so an
-    # address that skips the village can still meet its building.
+    # The neighbourhood's number is left out of the prefix and its name carried
+    # apart, so '가나동' meets '가나1동' and '가나12동' alike.
     lot_form = F.col("form").isin("lot", "admin_lot")
-    mid = F.when(F.col("form") == "road", F.col("mid")).when(lot_form, F.array(F.col("_nbw"))).otherwise(
-        F.concat(F.array(F.col("_nbw")), F.slice("mid", 2, 1)))
+    written = F.when(F.col("form") == "road", F.lit("")).otherwise(_at("mid", 1))
+    plain = F.array(unnumbered(written))
+    # Lot forms also leave the village out of the prefix and carry it apart, so
+    # an address that skips the village can still meet its building.
+    mid = F.when(F.col("form") == "road", F.col("mid")).when(lot_form, plain).otherwise(
+        F.concat(plain, F.slice("mid", 2, 1)))
     village = F.when(lot_form, _at("mid", 2)).otherwise(F.lit(""))
     prefix = F.concat_ws("|", F.col("h.p"), F.col("h.cd"), F.array_join(mid, "|"), F.col("_no"), F.col("_sub"))
-    priority = F.when(F.col("_v") > 0, F.lit(2)).otherwise(F.col("h.prio"))
-    return (cand.select("address_id", prefix.alias("prefix"), "form", village.alias("village"), "block",
-                        priority.alias("priority"))
-            .groupBy("address_id", "prefix", "form", "village", "block").agg(F.min("priority").alias("priority")))
+    return (cand.select("address_id", prefix.alias("prefix"), "form", written.alias("neighbourhood"),
+                        village.alias("village"), "block", F.col("h.prio").alias("priority"))
+            .groupBy("address_id", "prefix", "form", "neighbourhood", "village", "block")
+            .agg(F.min("priority").alias("priority")))
 
 
 # ----------------------------------------------------------------------------------------------
 # Resolution
 
 
+def unnumbered(neighbourhood: Column) -> Column:
+    """A neighbourhood's name without its number: '가나12동' is '가나동'."""
+    return F.regexp_replace(neighbourhood, "[0-9]+동$", "동")
+
+
 def _split_key(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer keys split into the part before the block (``prefix``), the
-    village of lot keys (moved out of the prefix) and the block name."""
+    """Gazetteer keys split into the part before the block (``prefix``, with the
+    neighbourhood's number left out), the neighbourhood's name, the village of
+    lot keys (moved out of the prefix) and the block name."""
     parts = F.split("lookup_key", r"\|")
     n = F.size(parts)
     lot_form = F.col("form").isin("lot", "admin_lot")
     # Lot keys are P|CD|neighbourhood|village|lot|sub_lot|block: the village moves out of the prefix.
-    kept = F.when(lot_form, F.concat(F.slice(parts, 1, 3), F.slice(parts, 5, n - 5))).otherwise(F.slice(parts, 1, n - 1))
+    named = F.when(F.col("form") == "road", F.lit("")).otherwise(_at(parts, 3))
+    front = F.concat(F.slice(parts, 1, 2), F.array(unnumbered(named)))
+    kept = (F.when(lot_form, F.concat(front, F.slice(parts, 5, n - 5)))
+            .when(F.col("form") == "legal_road", F.concat(front, F.slice(parts, 4, n - 4)))
+            .otherwise(F.slice(parts, 1, n - 1)))
     return gazetteer.select("building_id", "form", F.array_join(kept, "|").alias("prefix"),
+                            named.alias("neighbourhood_name"),
                             F.when(lot_form, _at(parts, 4)).otherwise(F.lit("")).alias("village_name"),
                             _at(parts, -1).alias("block_name"))
 
@@ -242,7 +245,8 @@ def resolve_buildings(addresses: DataFrame, candidates: DataFrame, gazetteer: Da
     named in the detail (rank 0), with an unnamed block (rank 1), or when its
     key without the block names only one building (rank 2). The best is the
     lowest (rank, candidate priority, building id); a skipped village lowers
-    the priority to at least 1.
+    the priority to at least 1. Neighbourhoods agree if their names are equal
+    or, at priority 2, if only one of them is numbered.
 
     The gazetteer is first reduced to one row per full key and one per key
     without the block, so every join returns at most one row per candidate
@@ -250,26 +254,33 @@ def resolve_buildings(addresses: DataFrame, candidates: DataFrame, gazetteer: Da
     never multiplies the rows.
     """
     g = _split_key(gazetteer)
-    full = g.groupBy("prefix", "form", "village_name", "block_name").agg(F.min("building_id").alias("building_id"))
-    single = (g.groupBy("prefix", "form", "village_name")
+    full = g.groupBy("prefix", "form", "neighbourhood_name", "village_name", "block_name").agg(F.min("building_id").alias("building_id"))
+    single = (g.groupBy("prefix", "form", "neighbourhood_name", "village_name")
               .agg(F.count_distinct("building_id").alias("_n"), F.min("building_id").alias("building_id"))
               .where(F.col("_n") == 1).drop("_n"))
     c = candidates
     named = (c.where(F.col("block").isNotNull())
              .join(full, (c.prefix == full.prefix) & (c.form == full.form) & (c.block == full.block_name))
-             .select(c.address_id, c.priority, c.village, full.village_name, full.building_id, c.form,
+             .select(c.address_id, c.priority, c.village, full.village_name, c.neighbourhood, full.neighbourhood_name,
+                     full.building_id, c.form,
                      F.lit(0).alias("block_rank")))
     unnamed = (c.join(full, (c.prefix == full.prefix) & (c.form == full.form) & (full.block_name == ""))
-               .select(c.address_id, c.priority, c.village, full.village_name, full.building_id, c.form,
+               .select(c.address_id, c.priority, c.village, full.village_name, c.neighbourhood, full.neighbourhood_name,
+                     full.building_id, c.form,
                        F.lit(1).alias("block_rank")))
     only = (c.join(single, (c.prefix == single.prefix) & (c.form == single.form))
-            .select(c.address_id, c.priority, c.village, single.village_name, single.building_id, c.form,
+            .select(c.address_id, c.priority, c.village, single.village_name, c.neighbourhood, single.neighbourhood_name,
+                    single.building_id, c.form,
                     F.lit(2).alias("block_rank")))
     hits = named.unionByName(unnamed).unionByName(only)
     village_ok = (F.col("village") == F.col("village_name")) | (F.col("village") == "")
-    priority = F.when(F.col("village") != F.col("village_name"), F.greatest("priority", F.lit(1))) \
+    same_name = F.col("neighbourhood") == F.col("neighbourhood_name")
+    name_ok = (same_name | (F.col("neighbourhood") == unnumbered(F.col("neighbourhood")))
+               | (F.col("neighbourhood_name") == unnumbered(F.col("neighbourhood_name"))))
+    priority = F.when(~same_name, F.lit(2)) \
+        .when(F.col("village") != F.col("village_name"), F.greatest("priority", F.lit(1))) \
         .otherwise(F.col("priority"))
-    best = (hits.where(village_ok)
+    best = (hits.where(village_ok & name_ok)
             .groupBy("address_id")
             .agg(F.min(F.struct("block_rank", priority.alias("priority"), "building_id", "form")).alias("b")))
     return (addresses.select("address_id", "customer_id", "base", "detail")

@@ -28,6 +28,15 @@ def active_lines(subscribers: DataFrame, sample_digits: str | None = SAMPLE_DIGI
     return lines.select("subscriber_id", "customer_id", "account_id", "contract_id", "phone")
 
 
+def line_contacts(subscribers: DataFrame) -> DataFrame:
+    """Contact records read off the lines themselves: each line's phone number
+    (type 04) and e-mail (type 05) as its customer's own contacts."""
+    own = F.array(F.struct(F.lit("04").alias("contact_type"), F.col("phone").alias("value")),
+                  F.struct(F.lit("05").alias("contact_type"), F.col("email").alias("value")))
+    return (subscribers.select("customer_id", F.lit(OWN_RELATION).alias("relation"), "company_class", F.inline(own))
+            .where(F.col("value").isNotNull()))
+
+
 def contact_columns(contacts: DataFrame, value_col: str = "value") -> DataFrame:
     """One column per contact type (``contact_04`` ...) for each customer, from
     contact records (customer_id, relation, company_class, contact_type, value).

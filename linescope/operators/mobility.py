@@ -193,7 +193,12 @@ def nearest_residence(homes: DataFrame, residential: DataFrame, levels=GRID_LEVE
                              .withColumn("_ok", F.coalesce(F.col("d2") < size * size, F.lit(False))))
         settled.append(judged.where(F.col("_ok")).drop("_ok", "neighbourhood"))
         remaining = judged.where(~F.col("_ok")).select(*keys, "neighbourhood", "lat", "lon")
-    settled.append(_best(remaining.join(places, "neighbourhood")))
+    # Without coordinates no place is nearer than another, so only the lowest place id can win.
+    unlocated = F.col("lat").isNull() | F.col("lon").isNull()
+    lowest = (places.groupBy("neighbourhood").agg(F.min(F.struct("place_id", "level_2", "p_lat", "p_lon")).alias("p"))
+              .select("neighbourhood", "p.*"))
+    settled.append(_best(remaining.where(~unlocated).join(places, "neighbourhood")))
+    settled.append(_best(remaining.where(unlocated).join(lowest, "neighbourhood")))
     best = settled[0]
     for part in settled[1:]:
         best = best.unionByName(part)
@@ -210,18 +215,20 @@ LOCATION_FIELDS = [
 
 def mobility_profile(home_profiles: DataFrame, modes: DataFrame, radius: DataFrame, commute: DataFrame,
                      residences: DataFrame, end_date) -> DataFrame:
-    """Wide weekly mobility row per line seen in any input: home, work and
+    """Wide weekly mobility row per line seen in any input or in any earlier
+    snapshot: home, work and
     night areas of the snapshot, transport modes, activity radius (whole
-    metres), commute, and the housing type where the weekday residence is
-    under 0.3 km away, plus the window and its ISO week numbers."""
+    metres), commute, and the housing types where the weekday and the weekend
+    residence are under 0.3 km away, plus the window and its ISO week numbers."""
     start, end = window_days(end_date)
     snap = home_profiles.where(F.col("dt") == F.lit(end)).dropDuplicates(["subscriber_id"])
-    ids = (snap.select("subscriber_id").unionByName(modes.select("subscriber_id"))
+    ids = (home_profiles.select("subscriber_id").unionByName(modes.select("subscriber_id"))
            .unionByName(radius.select("subscriber_id")).unionByName(commute.select("subscriber_id"))
            .distinct())
     areas = snap.select("subscriber_id", *[F.col(f"{p}_{q}") for p, q in LOCATION_FIELDS])
-    housing = (residences.where((F.col("day_type") == "weekday") & (F.col("distance_km") < NEAR_RESIDENCE_KM))
-               .select("subscriber_id", "housing_type"))
+    housing = residences.where(F.col("distance_km") < NEAR_RESIDENCE_KM).groupBy("subscriber_id").agg(
+        F.max(F.when(F.col("day_type") == "weekday", F.col("housing_type"))).alias("housing_type"),
+        F.max(F.when(F.col("day_type") == "weekend", F.col("housing_type"))).alias("weekend_housing_type"))
     out = (ids.join(areas, "subscriber_id", "left").join(modes, "subscriber_id", "left")
            .join(radius, "subscriber_id", "left").join(commute, "subscriber_id", "left")
            .join(housing, "subscriber_id", "left"))

@@ -34,12 +34,6 @@ CELL_PLACE_MARK = "00CE"
 WIFI_PLACE_MARK = "TW"
 WIFI_AREA_ZEROS = "0000000000"
 
-# Words in a cell name that veto keyword classification: names of roads,
-# junctions, campuses and landmarks that contain category words by accident.
-DENY_WORDS = ["터미널현우빌라", "컨테이너터미널", "화물터미널", "트럭터미널", "공항로", "대학로", "치킨대학", "대학동",
-              "전주공단", "울주공암마을", "진주공교사", "전주공고", "진주공교사항의전대", "무주공예테마파크", "광주공병대",
-              "뒷길", "세빛섬", "가빛섬", "삼거리", "사거리", "오거리", "산곡중앙하이츠", "음성무극중", "신북온천"]
-
 # Keyword tiers in priority order, with the crosswalk column listing their words.
 KEYWORD_TIERS = [("brand", "brand_words"), ("category", "category_words"), ("weak", "weak_words"),
                  ("landmark", "landmark_words")]
@@ -317,9 +311,7 @@ def fallback_apartments(cleaned: DataFrame, apartments: DataFrame,
 
 
 def tier_lexicon(categories: DataFrame) -> DataFrame:
-    """(tier, tier_rank, word, position) from the crosswalk's own word lists.
-    Within a tier, longer words come first so a longer name wins where two
-    words start at the same place in a cell name."""
+    """(tier, tier_rank, word) from the crosswalk's own word lists."""
     parts = []
     for rank, (tier, column) in enumerate(KEYWORD_TIERS):
         parts.append(poi_categories(categories)
@@ -328,9 +320,7 @@ def tier_lexicon(categories: DataFrame) -> DataFrame:
     lex = parts[0]
     for p in parts[1:]:
         lex = lex.unionByName(p)
-    lex = lex.distinct()
-    order = Window.partitionBy("tier").orderBy(F.length("word").desc(), "word")
-    return lex.withColumn("position", F.row_number().over(order))
+    return lex.distinct()
 
 
 def word_hits(texts: DataFrame, key_cols: list[str], text_col: str, words: DataFrame) -> DataFrame:
@@ -352,27 +342,33 @@ def word_hits(texts: DataFrame, key_cols: list[str], text_col: str, words: DataF
             .drop("_k", "_kl", "_t"))
 
 
+def misleading_regions(cleaned: DataFrame, categories: DataFrame) -> DataFrame:
+    """(word): names of the cells' own regions that contain a category word, such
+    as a district named after a harbour. In a cell's name they say where it is,
+    not what it is."""
+    names = cleaned.select(F.explode(F.array("province", "district", "neighbourhood")).alias("region")).distinct()
+    hits = word_hits(names.where("region IS NOT NULL"), ["region"], "region", tier_lexicon(categories))
+    return hits.select(F.col("region").alias("word")).distinct()
+
+
 def classify_by_keyword(cleaned: DataFrame, claimed: DataFrame, categories: DataFrame,
-                        lexicon: DataFrame | None = None, deny_words: list[str] | None = None) -> DataFrame:
+                        lexicon: DataFrame | None = None, deny_words: DataFrame | None = None) -> DataFrame:
     """Categorise non-subway cells not already claimed by the words in their names.
 
-    A deny word anywhere vetoes the cell. Otherwise the first tier with a hit
-    wins (brand, category, weak, landmark); within it the leftmost hit, then
-    list position. The winning word is looked up in that tier's crosswalk
+    A word of ``deny_words(word)`` anywhere vetoes the cell. Otherwise the first
+    tier with a hit wins (brand, category, weak, landmark); within it the
+    leftmost hit, then the longest word. The winning word is looked up in that tier's crosswalk
     lists; an unmapped winner gives no row and does not fall through."""
-    deny_words = DENY_WORDS if deny_words is None else deny_words
     lexicon = tier_lexicon(categories) if lexicon is None else lexicon
-    spark = cleaned.sparkSession
     cells = (cleaned.where(~F.col("label").contains(SUBWAY_TAG)).select("site_id", "sector_id", "name")
              .join(claimed.select("site_id", "sector_id"), ["site_id", "sector_id"], "left_anti"))
     key = ["site_id", "sector_id"]
-    if deny_words:
-        deny = spark.createDataFrame([(w,) for w in deny_words], "word string")
-        vetoed = word_hits(cells, key, "name", deny).select(*key).distinct()
+    if deny_words is not None:
+        vetoed = word_hits(cells, key, "name", deny_words).select(*key).distinct()
         cells = cells.join(vetoed, key, "left_anti")
     hits = word_hits(cells, key, "name", lexicon)
     best = (hits.groupBy(*key)
-            .agg(F.min(F.struct("tier_rank", "start", "position", "tier", "word")).alias("b")))
+            .agg(F.min(F.struct("tier_rank", "start", (-F.length("word")).alias("_shorter"), "word", "tier")).alias("b")))
     winners = best.select(*key, F.col("b.tier").alias("tier"), F.col("b.word").alias("word"))
     mapping = []
     for tier, column in KEYWORD_TIERS:
@@ -385,17 +381,21 @@ def classify_by_keyword(cleaned: DataFrame, claimed: DataFrame, categories: Data
             .select("site_id", "sector_id", "category_id", "tier", "word"))
 
 
-def ranked_candidates(scored: DataFrame, enriched: DataFrame, categories: DataFrame, claimed: DataFrame
-                      ) -> DataFrame:
+def ranked_candidates(scored: DataFrame, enriched: DataFrame, categories: DataFrame, claimed: DataFrame,
+                      consolidated: DataFrame) -> DataFrame:
     """The best candidate of every unclaimed cell, ranked over all its pairs by
-    name_matched, exact_num, exact_ratio, partial_num and keywords hit (each
+    whether the cell's name holds the POI's primary name, then exact_num, exact_ratio, partial_num and keywords hit (each
     descending, NULLs last), then more keywords, then POI and category id."""
     flags = enriched.select("poi_id", "category_id", "building_flag", "area_flag").distinct()
     cand = (scored.join(claimed.select("site_id", "sector_id").distinct(), ["site_id", "sector_id"], "left_anti"))
     cand = _null_safe_pair_join(cand, flags, "left")
     levels = poi_categories(categories).select("category_id", F.col("level_3").alias("_level_3"))
     cand = cand.join(levels, "category_id", "left")
-    order = [F.col("name_matched").desc_nulls_last(), F.col("exact_num").desc_nulls_last(),
+    primary = F.regexp_replace(F.col("name"), r"[()\[\]{},\s]", "")
+    names = consolidated.groupBy("poi_id").agg(F.max(primary).alias("_poi_name"))
+    cand = cand.join(names, "poi_id", "left")
+    named = F.coalesce((F.col("_poi_name") != "") & F.col("name").contains(F.col("_poi_name")), F.lit(False))
+    order = [named.desc(), F.col("exact_num").desc_nulls_last(),
              F.col("exact_ratio").desc_nulls_last(), F.col("partial_num").desc_nulls_last(),
              F.col("keywords_hit").desc_nulls_last(), F.col("keyword_count").desc_nulls_last(),
              F.col("poi_id").asc_nulls_last(), F.col("category_id").asc_nulls_last()]
@@ -464,7 +464,8 @@ def map_wifi_to_places(access_points: DataFrame, categories: DataFrame) -> DataF
 
 def place_catalogue(poi_places: DataFrame, consolidated: DataFrame, cell_places: DataFrame, cleaned: DataFrame,
                     wifi_places: DataFrame, categories: DataFrame) -> DataFrame:
-    """POI, cell and Wi-Fi places with name, location and taxonomy levels,
+    """POI, cell and Wi-Fi places with name, location and five taxonomy levels
+    (the kind of category, then the category's own four),
     distinct within each source. A matched place appears for its POI and for
     each of its cells, so place_id is not unique."""
     poi_loc = consolidated.groupBy("poi_id").agg(F.max("name").alias("name"), F.avg("lat").alias("lat"),
@@ -477,6 +478,6 @@ def place_catalogue(poi_places: DataFrame, consolidated: DataFrame, cell_places:
                 F.concat_ws(":", "site_id", "sector_id").alias("source_key"))
     wifi = wifi_places.select("place_id", F.lit("wifi").alias("source"), "category_id", "name", "lat", "lon",
                               F.col("mac").alias("source_key"))
-    taxonomy = categories.select("category_id", *LEVELS,
-                                 F.coalesce("poi_path", "wifi_path").alias("level_5"))
+    taxonomy = categories.select("category_id", *[F.col(c).alias(f"level_{i}")
+                                                  for i, c in enumerate(["kind", *LEVELS], 1)])
     return pois.unionByName(cells).unionByName(wifi).join(taxonomy, "category_id", "left").distinct()

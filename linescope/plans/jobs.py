@@ -107,7 +107,7 @@ def weekly_visit_profile_job(spark: SparkSession, base_dir: str, end_date=DEFAUL
         visits_dir = os.path.join(out, "daily")
     daily = in_period(_read(spark, os.path.join(visits_dir, "daily_place_visits")), start, end)
     path = os.path.join(out, "visit_profile")
-    replace_partition_values(V.visit_profile(daily, end, weeks), path, "window_start")
+    replace_partition_values(V.visit_profile(daily, end, weeks), path, "window_start", start)
     profile = _read(spark, path).where(F.col("window_start") == F.lit(start))
     return profile.select("subscriber_id", "source", "place_id", F.col("window_start").cast("date"),
                           *[c for c in profile.columns if c not in ("subscriber_id", "source", "place_id",
@@ -125,7 +125,8 @@ def payment_daily_job(spark: SparkSession, base_dir: str, start=None, end=None,
     spend table (default: every day of the ledger)."""
     t = Tables(spark, base_dir)
     out = _out(spark, out_dir, "payments")
-    ledger = P.ledger_from_raw(t.payments, t.subscribers, t.categories)
+    payments = t.payments if start is None else P.paid_between(t.payments, start, end)
+    ledger = P.ledger_from_raw(payments, t.subscribers, t.categories)
     if start is None:
         start, end = _date_range(ledger)
     P.quarantined_payments(t.payments).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
@@ -160,7 +161,7 @@ def payment_monthly_job(spark: SparkSession, base_dir: str, run_date=DEFAULT_MON
         daily_dir = os.path.join(out, "daily")
     daily = in_period(_read(spark, os.path.join(daily_dir, "daily_spend")), first, day)
     path = os.path.join(out, "monthly_spend")
-    replace_partition_values(P.monthly_spend(daily), path, "month")
+    replace_partition_values(P.monthly_spend(daily), path, "month", first)
     return _read(spark, path).where(F.col("month") == F.lit(first)).select(
         "subscriber_id", F.col("month").cast("date"), *columns[2:])
 
@@ -217,7 +218,7 @@ def mobility_profile_job(spark: SparkSession, base_dir: str, end_date=DEFAULT_EN
              "activity_radius": MO.activity_radius(dwell, t.cells, t.home_profiles, end),
              "commute_metrics": MO.commute_metrics(t.home_profiles, end)}
     for name, df in parts.items():
-        replace_partition_values(df.withColumn("window_start", F.lit(start)), os.path.join(out, name), "window_start")
+        replace_partition_values(df.withColumn("window_start", F.lit(start)), os.path.join(out, name), "window_start", start)
     written = {name: _read(spark, os.path.join(out, name)).where(F.col("window_start") == F.lit(start))
                .drop("window_start") for name in parts}
     if catalogue_dir is not None:
@@ -230,7 +231,7 @@ def mobility_profile_job(spark: SparkSession, base_dir: str, end_date=DEFAULT_EN
     profile = MO.mobility_profile(t.home_profiles, written["transport_modes"], written["activity_radius"],
                                   written["commute_metrics"], residences, end)
     path = os.path.join(out, "mobility_profile")
-    replace_partition_values(profile, path, "window_start")
+    replace_partition_values(profile, path, "window_start", start)
     return _read(spark, path).where(F.col("window_start") == F.lit(start))
 
 
@@ -295,7 +296,8 @@ def customer_master_job(spark: SparkSession, base_dir: str, out_dir: str | None
     billing = M.billing_contacts(t.subscribers)
     preferred = M.preferred_address(lines, billing, M.customer_addresses(t.subscribers),
                                     M.latest_location(t.home_profiles))
-    master = M.customer_master(lines, billing, None, M.device_identity(t.subscribers), preferred, keys)
+    master = M.customer_master(lines, billing, M.contact_columns(M.line_contacts(t.subscribers)),
+                               M.device_identity(t.subscribers), preferred, keys)
     path = os.path.join(out, "customer_master")
     write_snapshot(master, path)
     return _read(spark, path)

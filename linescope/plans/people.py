@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linescope.operators import demographics as D
 from linescope.operators import master as M
@@ -17,6 +18,24 @@ def service_usage(spark: SparkSession, base_dir: str, as_of=DEFAULT_END) -> Data
     return D.service_usage(Tables(spark, base_dir).subscribers, as_of)
 
 
+def family_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spouse and child evidence per line from the relation codes of card
+    payments, account changes, auto-pay and membership cards."""
+    t = Tables(spark, base_dir)
+
+    def of(source: str, *columns) -> DataFrame:
+        return t.relations.where(F.col("source") == source).select(*columns)
+
+    code = F.col("relation_code").alias("relation")
+    return D.family_signals(
+        of("card_payment", "subscriber_id", code), of("account_change", "account_id", code),
+        of("auto_pay", "account_id", F.col("relation_code").alias("depositor_relation"),
+           F.col("agent_code").alias("agent_relation")),
+        of("membership", "subscriber_id", code, F.trim("card_number").alias("card_number")),
+        t.accounts.select(F.col("subscriber_id").alias("main_subscriber_id"), "account_id")
+        .where(F.col("main_subscriber_id").isNotNull()))
+
+
 def demographic_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_END) -> DataFrame:
     t = Tables(spark, base_dir)
     return D.demographic_profile(D.service_usage(t.subscribers, as_of), D.anniversary_signals(t.anniversaries))
@@ -57,4 +76,5 @@ def customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
     billing = M.billing_contacts(t.subscribers)
     preferred = M.preferred_address(lines, billing, M.customer_addresses(t.subscribers),
                                     M.latest_location(t.home_profiles))
-    return M.customer_master(lines, billing, None, M.device_identity(t.subscribers), preferred, first_pass(t))
+    return M.customer_master(lines, billing, M.contact_columns(M.line_contacts(t.subscribers)),
+                             M.device_identity(t.subscribers), preferred, first_pass(t))

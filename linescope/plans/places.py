@@ -82,7 +82,7 @@ class Catalogue:
     def pairs(self):
         return PL.candidate_pairs(self.enriched, self.linked)
 
-    @stage
+    @functools.cached_property
     def evidence(self):
         return PL.pair_evidence(self.pairs, self.linked, self.keywords)
 
@@ -101,14 +101,15 @@ class Catalogue:
     @stage
     def keyword_cells(self):
         claimed = self.apartments.select("site_id", "sector_id").unionByName(self.fallback.select("site_id", "sector_id"))
-        return PL.classify_by_keyword(self.cells, claimed, self.categories)
+        return PL.classify_by_keyword(self.cells, claimed, self.categories,
+                                      deny_words=PL.misleading_regions(self.cells, self.categories))
 
     @stage
     def best(self):
         claimed = (self.apartments.select("site_id", "sector_id")
                    .unionByName(self.fallback.select("site_id", "sector_id"))
                    .unionByName(self.keyword_cells.select("site_id", "sector_id")))
-        return PL.ranked_candidates(self.scored, self.enriched, self.categories, claimed)
+        return PL.ranked_candidates(self.scored, self.enriched, self.categories, claimed, self.pois)
 
     @functools.cached_property
     def buildings(self):

@@ -39,6 +39,11 @@ SUBSCRIBERS = _schema(("subscriber_id", L), ("customer_id", L), ("account_id", L
 
 ANNIVERSARIES = _schema(("customer_id", L), ("kind", S), ("anniversary_date", S), ("calendar", S))
 
+ACCOUNTS = _schema(("account_id", L), ("subscriber_id", L))
+
+RELATIONS = _schema(("relation_id", L), ("source", S), ("subscriber_id", L), ("account_id", L),
+                    ("relation_code", S), ("agent_code", S), ("card_number", S))
+
 ADDRESSES = _schema(("address_id", L), ("customer_id", L), ("base", S), ("detail", S), ("updated_at", TS))
 
 CELLS = _schema(("site_id", S), ("sector_id", S), ("label", S), ("radio", S), ("lat", D), ("lon", D),
@@ -69,6 +74,7 @@ TABLES = {
     "pings": PINGS, "routes": ROUTES, "payments": PAYMENTS, "home_profiles": HOME_PROFILES,
     "subscribers": SUBSCRIBERS, "anniversaries": ANNIVERSARIES, "addresses": ADDRESSES, "cells": CELLS,
     "pois": POIS, "access_points": ACCESS_POINTS, "categories": CATEGORIES, "buildings": BUILDINGS,
+    "accounts": ACCOUNTS, "relations": RELATIONS,
 }
 
 

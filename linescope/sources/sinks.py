@@ -45,9 +45,13 @@ def replace_partitions(df: DataFrame, path: str, start, end=None, date_col: str
         out.unpersist()
 
 
-def replace_partition_values(df: DataFrame, path: str, partition_col: str) -> None:
+def replace_partition_values(df: DataFrame, path: str, partition_col: str, value=None) -> None:
     """Dynamic overwrite on any partition column: only the values present in
-    ``df`` are replaced (used for a month or a window start)."""
+    ``df`` are replaced (used for a month or a window start). With ``value``,
+    that partition is emptied first, so that a rerun without rows leaves none."""
+    if value is not None:
+        df.where(F.lit(False)).drop(partition_col).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}/{partition_col}={value}")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

@@ -1,46 +1,52 @@
-"""Golden rows for the demographic operators: the small worked examples of
-anniversaries, service usage and family relation codes."""
+"""Demographic rules on rows made up for each rule."""
+
+import datetime as dt
 
 from linescope.operators import demographics as D
 from linescope.sources import schemas
 
 
-def test_anniversary_signals_golden(spark):
-    rows = [(111, "01", "20160101", "1"), (111, "03", "20150910", "1"), (222, "11", "20140101", "2"),
-            (333, "03", "20111111", "2"), (444, "02", "20100101", "1"), (555, "01", " 2012-01-01", "1")]
-    got = {r.customer_id: (r.married, r.wedding_date, r.wedding_calendar, r.spouse_birth_date, r.has_child,
-                           r.child_birth_date, r.child_birth_calendar)
-           for r in D.anniversary_signals(spark.createDataFrame(rows, schemas.ANNIVERSARIES)).collect()}
-    assert got[111] == ("Y", "20160101", "1", "20150910", "#", None, None)
-    assert got[222] == ("#", None, None, None, "Y", "20140101", "2")
-    assert got[333] == ("Y", None, None, "20111111", "#", None, None)
-    assert 555 not in got or got[555][0] == "#"  # a date that is not 8 characters once trimmed is no evidence
+def test_anniversary_signals(spark):
+    rows = [
+        (1, "01", "19990521", "2"), (1, "01", " 20030708 ", "1"),      # the later wedding date and its calendar
+        (2, "03", "1980-02-03", "1"), (2, "08", None, "1"),            # no date of eight characters: a row, no evidence
+        (3, "09", "20110415", "1"), (3, "12", "20110415", "2"),        # equal dates: the greater calendar
+        (4, "77", "20010101", "1"),                                    # a kind that is no signal: no row
+    ]
+    got = {r.customer_id: r for r in D.anniversary_signals(spark.createDataFrame(rows, schemas.ANNIVERSARIES)).collect()}
+    assert set(got) == {1, 2, 3}
+    assert (got[1].married, got[1].wedding_date, got[1].wedding_calendar, got[1].has_child) == ("Y", "20030708", "1", "#")
+    assert (got[2].married, got[2].spouse_birth_date, got[2].has_child) == ("#", None, "#")
+    assert (got[3].married, got[3].has_child, got[3].child_birth_date, got[3].child_birth_calendar) == (
+        "#", "Y", "20110415", "2")
 
 
-def test_service_usage_golden(spark):
+def test_service_usage(spark):
     fields = schemas.SUBSCRIBERS.fieldNames()
-    base = {f: None for f in fields}
-    rows = []
-    for sid, status, start, packets in ((1, "AC", "20170601", 100), (2, "SP", "20160816", 200),
-                                        (3, "NN", "20160818", 300), (4, "AC", "", 400)):
-        rows.append(tuple(dict(base, subscriber_id=sid, customer_id=sid * 111, status=status, start_date=start,
-                               packets=packets, lte_packets=packets, web_packets=packets, voice_seconds=0,
-                               usage_month="201708")[f] for f in fields))
+    day = dt.date(2026, 3, 1)
+
+    def line(number, start, *packets):
+        values = dict(zip(("packets", "lte_packets", "web_packets"), packets), subscriber_id=number, start_date=start)
+        return tuple(values.get(f) for f in fields)
+
+    before = [(day - dt.timedelta(days=n)).strftime("%Y%m%d") for n in (364, 365, 3650)]
+    rows = [line(1, before[0], 1, 2, 3), line(2, before[1], 0, 0, 0), line(3, before[2], 5, None, 5),
+            line(4, "20261399", 1, 1, 1), line(5, "2020-01-01", 1, 1, 1), line(6, None, 1, 1, 1)]
     got = {r.subscriber_id: (r.tenure_years, r.data_bytes)
-           for r in D.service_usage(spark.createDataFrame(rows, schemas.SUBSCRIBERS), "2017-08-17").collect()}
-    assert got == {1: (0, 153600), 2: (1, 307200), 3: (0, 460800), 4: (0, 614400)}
+           for r in D.service_usage(spark.createDataFrame(rows, schemas.SUBSCRIBERS), day).collect()}
+    assert got == {1: (0, 6 * 512), 2: (1, 0), 3: (10, None), 4: (0, 3 * 512), 5: (0, 3 * 512), 6: (0, 3 * 512)}
 
 
-def test_family_signals_golden(spark):
-    card = spark.createDataFrame([(1, "031"), (1, "050"), (2, "010")], "subscriber_id long, relation string")
-    changes = spark.createDataFrame([(10, "031"), (11, "050"), (12, "031")], "account_id long, relation string")
-    accounts = spark.createDataFrame([(3, 10), (3, 11), (4, 12), (5, 13), (6, 14)],
-                                     "main_subscriber_id long, account_id long")
-    autopay = spark.createDataFrame([(10, "010", None), (11, "050", None), (13, "031", None), (14, None, "050")],
+def test_family_signals(spark):
+    spouse, child, other = D.SPOUSE_RELATION, D.CHILD_RELATION, "999"
+    accounts = spark.createDataFrame([(21, 500), (22, 501)], "main_subscriber_id long, account_id long")
+    card = spark.createDataFrame([(20, spouse), (23, other), (24, None)], "subscriber_id long, relation string")
+    changes = spark.createDataFrame([(500, child), (999, spouse)], "account_id long, relation string")
+    autopay = spark.createDataFrame([(501, other, spouse), (501, child, None)],
                                     "account_id long, depositor_relation string, agent_relation string")
-    members = spark.createDataFrame([(7, "031", "1234567890"), (8, "050", "1111")],
+    members = spark.createDataFrame([(20, child, "9876543210"), (25, spouse, "98765"), (26, other, "9876543210")],
                                     "subscriber_id long, relation string, card_number string")
     got = {r.subscriber_id: (r.married, r.has_child)
            for r in D.family_signals(card, changes, autopay, members, accounts).collect()}
-    assert got == {1: ("Y", "Y"), 3: ("Y", "Y"), 4: ("Y", "#"), 5: ("Y", "#"), 6: ("#", "Y"), 7: ("Y", "#"),
-                   8: ("#", "#")}
+    # An unknown account names no line; a card number of the wrong length gives a row without evidence.
+    assert got == {20: ("Y", "Y"), 21: ("#", "Y"), 22: ("Y", "Y"), 25: ("#", "#")}

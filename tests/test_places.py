@@ -5,7 +5,7 @@ from linescope.operators import places as PL
 from linescope.plans.common import Tables
 
 
-def brute_force(cells, categories):
+def brute_force(cells, categories, deny=()):
     pois = [c for c in categories if c["kind"] == "POI"]
 
     def words(row, column):
@@ -14,7 +14,7 @@ def brute_force(cells, categories):
     out = set()
     for cell in cells:
         name = cell["name"] or ""
-        if "(지)" in cell["label"] or any(d in name for d in PL.DENY_WORDS):
+        if "(지)" in cell["label"] or any(d in name for d in deny):
             continue
         for tier, column in PL.KEYWORD_TIERS:
             lexicon = sorted({w for row in pois for w in words(row, column)}, key=lambda w: (-len(w), w))
@@ -35,6 +35,13 @@ def test_keyword_classifier_matches_brute_force(spark, sf_mid):
     got = {tuple(r) for r in PL.classify_by_keyword(cleaned, claimed, t.categories).collect()}
     want = brute_force([r.asDict() for r in cleaned.collect()], [r.asDict() for r in t.categories.collect()])
     assert got == want and len(got) > 0
+    # A word that some classified cell holds vetoes every cell with it.
+    names = {(r.site_id, r.sector_id): r.name for r in cleaned.collect()}
+    word = names[min(got)[:2]][:2]
+    deny = spark.createDataFrame([(word,)], "word string")
+    got = {tuple(r) for r in PL.classify_by_keyword(cleaned, claimed, t.categories, deny_words=deny).collect()}
+    less = brute_force([r.asDict() for r in cleaned.collect()], [r.asDict() for r in t.categories.collect()], [word])
+    assert got == less and len(less) < len(want)
 
 
 def _rows(spark, schema, rows):
