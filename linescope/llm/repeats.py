@@ -38,6 +38,8 @@ from linescope.llm.frames import stored, utf8
 # Long enough that few anchors meet by a common phrase alone.
 GRAM = 64
 BLOCK = 1 << 18
+# Up to so many anchors (8 bytes each) are sent to all tasks.
+BROADCAST_ANCHORS = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -257,7 +259,11 @@ class RepeatSearch:
         distinct = stored(self.texts.mapInPandas(
             cut("segment", "anchor", "copies", "part"), "segment binary, anchor long, copies long, part binary")
             .groupBy("segment", "anchor", "part").agg(F.sum("copies").alias("copies")), "distinct-segments")
-        crowds = distinct.groupBy("anchor").count().filter(F.col("count") > self.crowded).select("anchor")
+        # Few by their definition: at most one for each ``crowded`` segments. Known by all
+        # tasks, they spare moving the segments for a join.
+        crowds = stored(distinct.groupBy("anchor").count().filter(F.col("count") > self.crowded).select("anchor"), "crowds")
+        if crowds.count() <= BROADCAST_ANCHORS:
+            crowds = F.broadcast(crowds)
         tasks = max(1, -(-distinct.count() // self.task_segments))
 
         def search(frame: pd.DataFrame) -> pd.DataFrame:
