@@ -229,7 +229,8 @@ class RepeatSearch:
             F.any_value(F.arrays_zip("anchors", "begins", "counts")).alias("spots"))
             .withColumn("number", F.monotonically_increasing_id()), "distinct-texts")
         spots = distinct.select("number", "copies", F.explode("spots").alias("spot")).select("number", "copies", "spot.*")
-        known = spots.groupBy("anchors").agg(F.sum("copies").alias("n")).filter("n > 1").select("anchors")
+        # Written first, so that the join after it can split an anchor with very many places.
+        known = stored(spots.groupBy("anchors").agg(F.sum("copies").alias("n")).filter("n > 1").select("anchors"), "known-anchors")
         repeated = spots.drop("copies").join(known, "anchors", "left_semi").groupBy("number").agg(
             F.collect_list(F.struct("anchors", "begins", "counts")).alias("spots"))
         chosen = distinct.drop("spots").join(repeated, "number").drop("number")
