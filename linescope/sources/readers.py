@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The files of ``<base_dir>/<name>.parquet`` as a stream, oldest first."""
+    # A plain path must be a folder; a pattern may also name a single file.
+    return (spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{base_dir.rstrip('/')}/{{{name}}}.parquet"))
+
+
 def parse_date_arg(text) -> _dt.date:
     """A date parameter as ``yyyy-MM-dd`` or ``yyyyMMdd`` text (or a date)."""
     if isinstance(text, _dt.datetime):

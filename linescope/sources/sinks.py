@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linescope.sources.readers import parse_date_arg
@@ -31,18 +30,16 @@ def replace_partitions(df: DataFrame, path: str, start, end=None, date_col: str
     """
     lo = parse_date_arg(start)
     hi = parse_date_arg(end) if end is not None else lo
-    out = df.where(F.col(date_col).between(F.lit(lo), F.lit(hi))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One small action: the set of days present, at most one row per day of the period.
-        present = {r[0] for r in out.select(date_col).distinct().collect()}
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(date_col, *extra_partition_cols).parquet(path))
-        empty = out.where(F.lit(False)).drop(date_col, *extra_partition_cols)
-        for day in _days(lo, hi):
-            if day not in present:
-                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day.isoformat()}")
-    finally:
-        out.unpersist()
+    out = df.where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
+    # The rows of each day are counted while they are written.
+    seen = Observation()
+    counts = [F.count_if(F.col(date_col) == F.lit(day)).alias(day.isoformat()) for day in _days(lo, hi)]
+    (out.observe(seen, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col, *extra_partition_cols).parquet(path))
+    empty = out.where(F.lit(False)).drop(date_col, *extra_partition_cols)
+    for day, rows in seen.get.items():
+        if not rows:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day}")
 
 
 def replace_partition_values(df: DataFrame, path: str, partition_col: str, value=None) -> None:

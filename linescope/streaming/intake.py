@@ -2,7 +2,7 @@
 late pings, and a payment ledger upserted by key.
 
 Each job processes micro-batches with ``foreachBatch`` and writes every batch
-into its own ``batch_id`` partition with dynamic overwrite, so a batch that is
+into its own partitions by day and ``batch_id`` with dynamic overwrite, so a batch that is
 replayed after a restart replaces exactly what it wrote before, and progress
 is kept in the query's checkpoint. Readers of the tables resolve the current
 state: the first arrival of a ping, or the newest batch's rows of a key.
@@ -26,8 +26,9 @@ LEDGER_KEY = ["payment_id", "subscriber_id", "category_id"]
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    # Brought together by day, so that a day gets few files; very large days are split.
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "dt")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id").parquet(path))
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -44,7 +45,7 @@ def _same_key(left: DataFrame, right: DataFrame, cols) -> Column:
 
 def _day_range(batch: DataFrame):
     """First and last day of a batch (one aggregate row), so reads of stored
-    rows can skip files of other days by their statistics."""
+    rows skip the partitions of other days."""
     return batch.agg(F.min("dt"), F.max("dt")).first()
 
 
@@ -62,10 +63,10 @@ def ping_stream_dedup(pings: DataFrame, table: str, checkpoint: str, trigger: di
                       ) -> StreamingQuery:
     """Append each ping once, with its first arrival time.
 
-    ``pings`` is a streaming DataFrame of raw pings delivered in arrival
-    order. Within a batch the earliest ``received_at`` of a ping wins; a ping
-    already stored by an earlier batch is dropped (an anti join, NULL-safe on
-    the ping key, against earlier batches of the same days only).
+    ``pings`` is a streaming DataFrame of raw pings. Within a batch the
+    earliest ``received_at`` of a ping wins; a ping already stored by an earlier
+    batch is dropped (an anti join, NULL-safe on the ping key, against earlier
+    batches of the same days only) unless it now shows an earlier arrival.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -73,18 +74,17 @@ def ping_stream_dedup(pings: DataFrame, table: str, checkpoint: str, trigger: di
         earlier = _earlier(spark, table, batch_id)
         if earlier is not None:
             lo, hi = _day_range(batch)
-            days = batch.select("dt").distinct()
-            seen = (earlier.where(F.col("dt").between(F.lit(lo), F.lit(hi)))
-                    .join(days, "dt", "left_semi").select(*PING_KEY).alias("s"))
-            f = firsts.alias("f")
-            firsts = f.join(seen, _same_key(f, seen, PING_KEY), "left_anti")
+            seen = earlier.where(F.col("dt").between(F.lit(lo), F.lit(hi)))
+            known = _same_key(firsts, seen, PING_KEY) & (seen["first_received_at"] <= firsts["first_received_at"])
+            firsts = firsts.join(seen, known, "left_anti")
         _write_batch(firsts, table, batch_id)
 
     return _start(pings, handle, checkpoint, trigger)
 
 
 def read_deduplicated_pings(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*PING_KEY, "first_received_at")
+    """Each stored ping once, with its earliest arrival."""
+    return spark.read.parquet(table).groupBy(*PING_KEY).agg(F.min("first_received_at").alias("first_received_at"))
 
 
 # ----------------------------------------------------------------------------------------------

@@ -86,3 +86,28 @@ def test_ping_streams_restart_without_loss_or_duplicates(spark, sf_small):
     ok, msg = compare(intake.read_current_dwell(spark, os.path.join(run, "dwell")),
                       reference_sql("dwell_by_band"), sf_small)
     assert ok, msg
+
+
+def test_payment_stream_restarts_and_upserts(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    src, table, progress = (str(tmp_path / n) for n in ("in", "table", "progress"))
+    half = F.col("payment_id") % 2 == 0
+
+    def take_in(rows):
+        rows.write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schemas.PAYMENTS).parquet(src)
+        intake.payment_ledger_upsert_stream(stream, t.subscribers, t.categories, table, progress).awaitTermination()
+
+    take_in(t.payments.where(half))
+    take_in(t.payments)  # the first half is delivered again
+    ok, msg = compare(intake.read_current_ledger(spark, table), reference_sql("payment_ledger"), sf_small)
+    assert ok, msg
+
+
+def test_a_period_without_rows_is_emptied(spark, tmp_path):
+    days = spark.sql("SELECT DATE'2026-11-02' + CAST(id AS int) AS dt, id FROM range(3)")
+    out = str(tmp_path / "t")
+    replace_partitions(days, out, "2026-11-02", "2026-11-04")
+    replace_partitions(days.where("id > 5"), out, "2026-11-02", "2026-11-03")
+    replace_partitions(days.limit(0), out, "2026-11-02")
+    assert [r.id for r in spark.read.parquet(out).collect()] == [2]
