@@ -211,6 +211,13 @@ def map_cells_to_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return Catalogue.of(spark, base_dir).cell_places
 
 
+def map_indoor_cells_to_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of the radio cells inside buildings, which are delivered apart. Their
+    labels mostly name something in the building, so the same matching finds it."""
+    t = Tables(spark, base_dir)
+    return Catalogue(t.pois, t.indoor_cells, t.access_points, t.categories).cell_places
+
+
 def map_wifi_to_places(spark: SparkSession, base_dir: str) -> DataFrame:
     return Catalogue.of(spark, base_dir).wifi_places
 

@@ -22,12 +22,14 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "linescope", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "linescope", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the operators expect."""
+    """Create (or reuse) a session with the settings the operators expect. Without
+    ``shuffle_partitions``, a local session gets 8 and a cluster keeps its own setting."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

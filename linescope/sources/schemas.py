@@ -72,7 +72,7 @@ BUILDINGS = _schema(("legal_area_code", S), ("province", S), ("city_district", S
 
 TABLES = {
     "pings": PINGS, "routes": ROUTES, "payments": PAYMENTS, "home_profiles": HOME_PROFILES,
-    "subscribers": SUBSCRIBERS, "anniversaries": ANNIVERSARIES, "addresses": ADDRESSES, "cells": CELLS,
+    "subscribers": SUBSCRIBERS, "anniversaries": ANNIVERSARIES, "addresses": ADDRESSES, "cells": CELLS, "indoor_cells": CELLS,
     "pois": POIS, "access_points": ACCESS_POINTS, "categories": CATEGORIES, "buildings": BUILDINGS,
     "accounts": ACCOUNTS, "relations": RELATIONS,
 }

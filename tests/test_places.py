@@ -1,7 +1,10 @@
 """The keyword classifier equals a plain re-implementation of its rules over
 the cells and category dictionary."""
 
+from pyspark.sql import functions as F
+
 from linescope.operators import places as PL
+from linescope.plans import places
 from linescope.plans.common import Tables
 
 
@@ -78,3 +81,16 @@ def test_building_and_area_matches_end_to_end(spark):
     assert areas == {("0000A002", "0000000003", "C00000000000002")}
     places = {(r.site_id, r.place_id) for r in c.cell_places.collect()}
     assert ("0000A001", "C00000000000001" + "11" + "22" + "33" + "00" + "TM" + "000000000001") in places
+
+
+def test_indoor_cells_find_places_of_their_own_building(spark, sf_small):
+    t = Tables(spark, sf_small)
+    found = places.map_indoor_cells_to_places(spark, sf_small).cache()
+    assert found.count() == found.select("site_id", "sector_id").distinct().count()
+    assert {r.match_type for r in found.select("match_type").distinct().collect()} >= {"apartment", "building", "area"}
+    matched = found.where("match_type IN ('apartment', 'building', 'area')")
+    homes = t.indoor_cells.select("site_id", "sector_id", "building_id").distinct()
+    pois = t.pois.select(F.col("poi_id").alias("poi"), F.col("building_id").alias("home")).distinct()
+    near = (matched.join(homes, ["site_id", "sector_id"]).join(pois, F.substring("place_id", -10, 10) == F.col("poi"))
+            .where("home = building_id").select("site_id", "sector_id").distinct())
+    assert near.count() == matched.count() > 0
