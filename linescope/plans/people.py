@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linescope.operators import demographics as D
+from linescope.operators import households as H
 from linescope.operators import master as M
 from linescope.plans.common import DEFAULT_END, Tables
 
@@ -41,6 +42,10 @@ def demographic_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_END) -
     return D.demographic_profile(D.service_usage(t.subscribers, as_of), D.anniversary_signals(t.anniversaries))
 
 
+def household_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.household_groups(Tables(spark, base_dir).subscribers)
+
+
 def active_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.active_lines(Tables(spark, base_dir).subscribers)
 
