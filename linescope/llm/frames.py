@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linescope.session import run_dir
+from linescope.session import stored
+
+__all__ = ["one_row_per_id", "read", "stored", "utf8"]
 
 BATCH_BYTES = 4 << 20
 
@@ -24,16 +26,6 @@ def utf8(df: DataFrame, column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` into a new folder of the shared work folder and go on from
-    the written table. What follows never repeats the work before it, and a
-    lost executor costs only its running tasks."""
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def one_row_per_id(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Keep one row of each id. Only ids that occur more than once are moved
     with their whole rows; the rest of the table stays where it is."""
