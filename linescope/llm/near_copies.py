@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linescope.llm.frames import one_row_per_id, stored, utf8
+from linescope.llm.frames import stored, utf8
 from linescope.operators.components import components
 
 SEED = 42
@@ -111,7 +111,12 @@ def near_copy_groups(docs: DataFrame, size: int = 3, distance: int = 2, id_col:
 
 def drop_near_copies(docs: DataFrame, size: int = 3, distance: int = 2, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The rows of the documents that name their component, one row of each id."""
-    groups = near_copy_groups(docs, size, distance, id_col, text_col)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return one_row_per_id(docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi"), id_col)
+    """One row of each component: of those with its smallest id, the first. Rows are
+    told apart by numbers of their own, so different texts that share an id or have
+    none all stay."""
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                   F.monotonically_increasing_id().alias("number"))
+    numbered = stored(docs.withColumn("numbered_row", row), "numbered-texts")
+    groups = near_copy_groups(numbered, size, distance, "numbered_row", text_col)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id.number").alias("kept_number"))
+    return numbered.join(kept, F.col("numbered_row.number") == F.col("kept_number"), "left_semi").drop("numbered_row")

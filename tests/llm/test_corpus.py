@@ -205,6 +205,15 @@ def test_near_copies(docs, rows, nothing):
     assert not near_copies.near_copy_groups(nothing).count()
 
 
+def test_ids_do_not_decide_which_texts_are_copies(spark):
+    # Made-up texts, of which only the first is repeated.
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(words(rng, 40, 10 ** 6)) for _ in range(4))
+    given = [(None, a), (None, a), (None, b), (7, c), (7, d), (8, c)]
+    left = near_copies.drop_near_copies(spark.createDataFrame(given, "doc_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([(None, a), (None, b), (7, c), (7, d)])
+
+
 def test_one_row_per_id(docs):
     assert Counter(r.doc_id for r in one_row_per_id(docs).collect()) == Counter({r.doc_id for r in docs.collect()})
 
