@@ -40,12 +40,12 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     row = (key, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<u4").astype("int64")) if with_ids else row)
+                    rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
             names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
             frame = pd.DataFrame(rows, columns=names)
             yield frame.astype({"doc_id": batch["doc_id"].dtype})
 
-    schema = f"doc_id {kept_id}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
+    schema = f"doc_id {kept_id}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return docs.select(F.col(id_col).alias("doc_id"), utf8(docs, text_col).alias("text")).mapInPandas(cut, schema)
 
 
@@ -149,5 +149,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 20_000) -> D
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False,
                    **columns) -> DataFrame:
-    """Encode, cut and pack whole texts; one row per piece."""
-    return pack(stored(encode_pieces(docs, tokenizer, capacity, end_id, with_ids, **columns), "pieces"), capacity)
+    """Encode, cut and pack whole texts; one row per piece. Ids are not moved through
+    the packing: they join the places that it finds."""
+    pieces = encode_pieces(docs, tokenizer, capacity, end_id, with_ids, **columns)
+    if not with_ids:
+        return pack(stored(pieces, "pieces"), capacity)
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("number", "ids"), "number").drop("number")
