@@ -1,7 +1,7 @@
 """Benchmark passages inside documents.
 
 A document is compared with each benchmark item over windows of the item's own
-number of words. Windows get a SimHash fingerprint of their five-word shingles. A
+number of words; a text shorter than the item is one window. Windows get a SimHash fingerprint of their five-word shingles. A
 multi-index finds all item fingerprints within the radius: if two 64-bit
 fingerprints differ in at most ``radius`` bits, one of their eight bytes differs in
 at most ``radius // 8``. Candidates are verified by the exact similarity of the
@@ -85,15 +85,17 @@ class Passages:
                 continue
             hits = np.concatenate([[0], np.cumsum([s in known for s in shingles])])
             for (size, n), (keys, weights, prints, index) in self.groups.items():
-                spread = n - k + 1
-                if size != k or len(hits) <= spread:
+                if size != k:
                     continue
-                starts = np.flatnonzero(hits[spread:] - hits[:-spread] >= self.similarity * spread)
+                # A text shorter than the item is one window of its own length.
+                n_here, whole = min(n, len(words)), n - k + 1
+                spread = n_here - k + 1
+                starts = np.flatnonzero(hits[spread:] - hits[:-spread] >= self.similarity * whole)
                 for at in range(0, len(starts), STARTS):
                     part = starts[at:at + STARTS]
-                    for run in np.split(part, np.flatnonzero(np.diff(part) > n) + 1):
+                    for run in np.split(part, np.flatnonzero(np.diff(part) > n_here) + 1):
                         first = int(run[0])
-                        bits = shingle_bits(words[first:int(run[-1]) + n], k)
+                        bits = shingle_bits(words[first:int(run[-1]) + n_here], k)
                         sums = np.vstack([np.zeros((1, 64), np.int64), np.cumsum(bits, 0, dtype=np.int64)])
                         found = np.packbits(2 * (sums[run - first + spread] - sums[run - first]) > spread, axis=1)
                         near = reduce(np.logical_or, (index[b][found[:, b]] for b in range(8)))
@@ -103,11 +105,11 @@ class Passages:
                             start = int(run[w])
                             own = Counter(shingles[start:start + spread])
                             less = (own & weights[item]).total()
-                            alike = less / (2 * spread - less)
+                            alike = less / (spread + whole - less)
                             place = (k, n, int(item))
                             if alike >= self.similarity and alike > best.get(place, (0, 0))[0]:
                                 best[place] = alike, start
-        return [(self.groups[k, n][0][item], start, n, alike) for (k, n, item), (alike, start) in best.items()]
+        return [(self.groups[k, n][0][item], start, min(n, len(words)), alike) for (k, n, item), (alike, start) in best.items()]
 
 
 def passage_blocks(items: DataFrame, block_bytes: int = 4 << 20, id_col: str = "item_id", text_col: str = "text",

@@ -274,6 +274,11 @@ def test_benchmark_passages(spark, docs, texts, nothing):
     assert table(blocks, "doc_id", "item_id") == table(got, "doc_id", "item_id")
     clean = contamination.drop_contaminated(more, items)
     assert {100, 101, 104}.isdisjoint(r.doc_id for r in clean.collect()) and clean.count() == more.count() - 3
+    # The first 50 words of an item of 59: 46 of its 55 shingles.
+    long = words(rng, 59, 10 ** 6)
+    cut = spark.createDataFrame([(1, " ".join(long[:50])), (2, " ".join(long[:40])), (3, "")], "doc_id long, text string")
+    whole = spark.createDataFrame([(5, " ".join(long))], "item_id long, text string")
+    assert list(map(tuple, contamination.find_passages(cut, whole).collect())) == [(1, 5, 0, 50, pytest.approx(46 / 55))]
     assert not contamination.find_passages(nothing, items).count()
     assert contamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
