@@ -3,10 +3,10 @@
 Each text node belongs to the path of block tags from the root to it. Per path, text
 length and punctuation are summed over its nodes. The two ratios per node are read
 in page order, smoothed over neighbouring nodes and multiplied. Paths whose fused
-value reaches the threshold are the core of the article. The article is then the
-element that holds most of the core's text, with its short paragraphs and headings.
-Elements that name themselves as something else (menus, adverts, forms, comments)
-never belong to it.
+value reaches the threshold are the core of the article, wherever they stand. The
+element that holds most of the core's text adds its short paragraphs and headings, as
+do the places between core texts. Elements that name themselves as something else
+(menus, adverts, forms, comments) never belong to it.
 
 Defined results: a null or empty page, and one without text, gives an empty text;
 repeated rows get equal results; unclosed and misnested tags are tolerated.
@@ -45,6 +45,7 @@ ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr":
         "dd": {"dt", "dd"}}
 BLOCKS_END_P = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main nav ol p pre section table ul".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 
 def names_other(attributes: str) -> bool:
@@ -145,7 +146,16 @@ def main_text(page: str, threshold: float = 0.5) -> str:
             at = marked[-1] if marked else at - (path[at] in ("p", "pre", "blockquote", "li", "td") and at > 0)
             article = numbers[at]
             break
-    return " ".join(text for numbers, _, text in blocks if article is None or article in numbers)
+    places = [i for i, (_, path, _) in enumerate(blocks) if path in core]
+    if article is None or not places:
+        return " ".join(text for _, _, text in blocks)
+    # Headings and paragraphs between core texts belong to them, as do headings right before the first.
+    first, last = places[0], places[-1]
+    shared = set.intersection(*(set(blocks[i][0]) for i in places))
+    while first and blocks[first - 1][1][-1:] and blocks[first - 1][1][-1] in HEADINGS and shared <= set(blocks[first - 1][0]):
+        first -= 1
+    return " ".join(text for i, (numbers, path, text) in enumerate(blocks) if path in core or article in numbers
+                    or first <= i <= last and path and path[-1] in HEADINGS | {"p"})
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

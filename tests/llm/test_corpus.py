@@ -315,6 +315,17 @@ def test_main_text(element):
         "Second one, quite long as well, and with marks. Short")
 
 
+LINE = "<p>Number %d of the long paragraphs, with commas, and with much to say.</p>"
+
+
+def test_articles_in_several_elements():
+    first, second = "".join(LINE % i for i in range(6)), "".join(LINE % i for i in range(6, 10))
+    page = f"<body><h1>Title</h1><section>{first}</section><h2>Between</h2><div>{second}</div><ul><li>Home</li></ul></body>"
+    text = main_text.main_text(page)
+    assert [text.count(f"Number {i} ") for i in range(10)] == [1] * 10
+    assert text.startswith("Title Number 0") and "say. Between Number 6" in text and "Home" not in text
+
+
 def test_odd_pages(spark):
     pages = ["", None, "no tags, only text.", "<p", "<!-- open", "<script>x", "</p></p>", "<p>a<p>b", "<b><i>" * 2000 + "deep"]
     df = spark.createDataFrame([(i, None, p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
