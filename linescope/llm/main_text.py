@@ -6,7 +6,7 @@ in page order, smoothed over neighbouring nodes and multiplied. Paths whose fuse
 value reaches the threshold are the core of the article, wherever they stand. The
 element that holds most of the core's text adds its short paragraphs and headings, as
 do the places between core texts. Elements that name themselves as something else
-(menus, adverts, forms, comments) never belong to it.
+(menus, adverts, comments) do not belong to it, unless they hold most of the text.
 
 Defined results: a null or empty page, and one without text, gives an empty text;
 repeated rows get equal results; unclosed and misnested tags are tolerated.
@@ -56,6 +56,7 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
     """(element numbers, tag path, text) of each block of text outside of skipped
     elements, in page order."""
     blocks, parts = [], []
+    named: set[int] = set()  # elements that name themselves as something else
     # Open block elements: tag, number, whether skipped.
     opened: list[tuple[str, int, bool]] = []
     count = at = 0
@@ -96,12 +97,28 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
         count += 1
         inside = {o[0] for o in opened}
         skipped = (bool(opened) and opened[-1][2] or tag in ASIDE
-                   or tag not in ("html", "body", "article", "main") and names_other(found[3])
                    or tag == "header" and not inside & {"article", "main"})
+        if tag not in ("html", "body", "article", "main") and names_other(found[3]):
+            named.add(count)
         opened.append((tag, count, skipped))
     parts.append(page[at:])
     close_block()
-    return blocks
+    return without_others(blocks, named) if named else blocks
+
+
+def without_others(blocks: list, named: set[int]) -> list:
+    """The blocks outside of the ``named`` elements. An element with most of the text
+    of the page's articles, or of the whole page if none is marked, is a wrapper: its
+    name tells of something in or beside it."""
+    marked = next((tag for tag in ("article", "main") if any(tag in path for _, path, _ in blocks)), None)
+    held, total = Counter(), 0
+    for numbers, path, text in blocks:
+        if marked is None or marked in path:
+            total += len(text)
+            for number in named.intersection(numbers):
+                held[number] += len(text)
+    others = {n for n in named if held[n] <= total / 2}
+    return [b for b in blocks if others.isdisjoint(b[0])]
 
 
 def main_text(page: str, threshold: float = 0.5) -> str:

@@ -326,6 +326,16 @@ def test_articles_in_several_elements():
     assert text.startswith("Title Number 0") and "say. Between Number 6" in text and "Home" not in text
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="layout has-sidebar"><article>%s</article>%s</div>',
+                                     '<div class="post no-comments">%s%s</div>',
+                                     '<main><div class="post no-comments"><article>%s</article></div>%s</main>'])
+def test_wrappers_named_after_what_is_beside_the_article(wrapper):
+    beside = '<div class="sidebar"><p>Other news, and more.</p></div>'
+    text = main_text.main_text("<body>" + wrapper % (LINE % 1 + LINE % 2, beside) + "</body>")
+    assert text == "Number 1 of the long paragraphs, with commas, and with much to say. " \
+                   "Number 2 of the long paragraphs, with commas, and with much to say."
+
+
 def test_odd_pages(spark):
     pages = ["", None, "no tags, only text.", "<p", "<!-- open", "<script>x", "</p></p>", "<p>a<p>b", "<b><i>" * 2000 + "deep"]
     df = spark.createDataFrame([(i, None, p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
