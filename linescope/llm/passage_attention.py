@@ -110,20 +110,18 @@ def fit_model(bags: list[np.ndarray], labels: np.ndarray, width: int = 16, epoch
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, held_out, sample: int = 4000, passages: int = 200, id_col: str = "doc_id",
+def learn(docs: DataFrame, labels: DataFrame, held_out, sample: int = 4000, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality") -> PassageModel:
     """Fit the model on at most ``sample`` labelled texts that are not held out, those
-    whose ids hash lowest. Of a very long text, ``passages`` evenly spread passages
-    serve for learning; scores always read all of them."""
+    whose ids hash lowest, with all of their passages."""
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
               .filter(~held_out(F.col("id"))).filter("id IS NOT NULL AND label IS NOT NULL")
               .groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample))
 
     def bags(batches):
         for batch in batches:
-            rows = [encode_passages(t) for t in batch["text"]]
-            spread = [r[np.linspace(0, len(r) - 1, min(len(r), passages)).astype(int)] for r in rows]
-            yield pd.DataFrame({"id": batch["id"].astype("string"), "label": batch["label"], "bag": [s.tobytes() for s in spread]})
+            rows = [encode_passages(t).tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"].astype("string"), "label": batch["label"], "bag": rows})
 
     texts = docs.select(F.col(id_col).alias("id"), utf8(docs, text_col).alias("text")).join(F.broadcast(chosen), "id")
     found = sorted(texts.mapInPandas(bags, "id string, label double, bag binary").collect())

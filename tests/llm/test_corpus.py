@@ -380,6 +380,13 @@ def test_attention_gradient_learns_a_rare_passage():
     assert right.mean() > 0.95
 
 
+def test_learning_reads_all_passages_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(passage_attention, "fit_model", lambda bags, labels: [len(b) for b in bags])
+    long = spark.createDataFrame([(1, "word " * 64 * 300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert passage_attention.learn(long, labels, lambda key: F.lit(False)) == [300]
+
+
 def test_quality_scores(spark, docs, nothing):
     held_out = one_in(5, 0)
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(20)], "doc_id long, quality int")
