@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from linescope.llm import (class_model, contamination, line_labels, near_copies, packing, passage_attention, repeats,
                            web_archives)
+from linescope.llm import fill_in_middle as middles
 from linescope.llm import main_text as pages
+from linescope.llm import nearest_vectors as nearest
 from linescope.llm import token_counts as counts
+from linescope.llm import token_links as links
 from linescope.llm.frames import read, utf8
 
 
@@ -82,3 +85,22 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = docs.filter(~held_out(F.col("doc_id"))).select(utf8(docs, "text").alias("text"))
     model, words = class_model.learn(training)
     return class_model.score(docs, model, words, held_out)
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for learning to fill in its middle, with
+    digests of the output and of the text that it gives back."""
+    made = middles.fill_in_middle(read(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middles.restored(), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar other vectors of every fiftieth vector."""
+    return nearest.nearest_vectors(read(spark, folder, "embeddings"), lambda key: key % 50 == 0)
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    return links.token_links(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers),
+                             tokenizer_file("piece_bpe_32k.model", tokenizers))
