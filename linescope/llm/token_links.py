@@ -8,9 +8,6 @@ Texts are shuffled whole, so that each distinct text is tokenized and aligned on
 pairs weigh as much as it has copies. The counts of a chunk of texts' own pairs are then
 brought back to the chunk, and the measures to the documents by the text's digest.
 
-Neither tokenizer lets a token reach over the first space after a word. So a text is
-aligned unit by unit, and a unit that a worker has met lately is not aligned again.
-
 Defined results: texts that are null, empty, or not given back byte by byte by both
 tokenizers have no tokens, and their measures are zero; repeated rows get equal results
 and count as documents of their own; ids are only passed through.
@@ -20,104 +17,91 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from linescope.llm.frames import stored, utf8
-from linescope.llm.word_ids import PieceIds
+from linescope.llm.word_ids import byte_letters
 
-# White space as the tokenizers see it: without four control characters.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: From a space after a word, or the start, to the next one.
-UNITS = re.compile(rf" {_SPACE}*{_OTHER}*(?:(?! ){_SPACE}+{_OTHER}*)*")
+#: How byte-level tokenizers of this family split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARK = "▁"
+MANY = 1 << 22
 CHUNK_BITS = 9
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 ALIGNED = ("digest string, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs array<long>, times array<long>")
 
 
-class PieceTuples(PieceIds):
-    """Ids by piece, as tuples."""
-
-    pack = staticmethod(tuple)
-
-
-def cut(a: Iterable[int], b: Iterable[int], a_sizes, b_sizes) -> Iterator[tuple[list[int], list[int]]]:
-    """Groups of ids between the places where tokens of both end. Both lists cover
-    equally many bytes."""
-    b, group_a, group_b, ahead = iter(b), [], [], 0
-    for i in a:
-        group_a.append(i)
-        ahead += a_sizes[i]
-        while ahead > 0:
-            j = next(b)
-            group_b.append(j)
-            ahead -= b_sizes[j]
-        if not ahead:
-            yield group_a, group_b
-            group_a, group_b = [], []
+def byte_level(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The tokenizer of a byte-level vocabulary without its special tokens, and the
+    bytes of each id. Ids are in the order in which their bytes were merged."""
+    held = Tokenizer.from_file(path)
+    letters, special = {c: b for b, c in byte_letters().items()}, held.get_added_tokens_decoder()
+    entries = [b"" if i in special else bytes([letters[c] for c in held.id_to_token(i)]) for i in range(held.get_vocab_size())]
+    ranks = {entry: i for i, entry in enumerate(entries) if entry}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), entries
 
 
-def counted(ids: list[int]) -> Iterable[tuple[int, int]]:
-    return Counter(ids).items() if len(ids) > 8 else [(i, 1) for i in ids]
+def distinct_ids(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's distinct ids, their groups, and how often each occurs there."""
+    held, times = np.unique(groups << 32 | ids, return_counts=True)
+    return held & 0xFFFFFFFF, held >> 32, times
 
 
 class Aligner:
-    """Aligned units by text. ``room`` bounds how many are held."""
-
-    def __init__(self, byte_tokenizer: str, piece_tokenizer: str, room: int = 250_000):
-        self.a, self.b = PieceTuples(byte_tokenizer), SentencePieceProcessor(model_file=piece_tokenizer)
-        self.a.tokenizer.encode_special_tokens = True
-        letters = {c: bytes([b]) for b, c in self.a.letters.items()}
-        entries = [self.a.tokenizer.id_to_token(i) for i in range(self.a.tokenizer.get_vocab_size())]
-        self.a_bytes = [b"".join([letters.get(c, c.encode()) for c in entry]) for entry in entries]
-        pieces = range(self.b.get_piece_size())
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace(MARK, " ").encode() for i in pieces]
-        self.a_sizes, self.b_sizes = [len(x) for x in self.a_bytes], [len(x) for x in self.b_bytes]
-        self.space, self.room, self.known = self.b.piece_to_id(MARK), room, {}
-
-    def unit(self, text: str, b: list[int]):
-        """(n_a, n_b, n_groups, pairs, times, written groups), or None if a tokenizer
-        does not give the text back. A pair is an id of each in one number."""
-        a, whole = self.a.new[text], text.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
+    """Aligns texts under two tokenizers."""
+
+    def __init__(self, byte_tokenizer: str, piece_tokenizer: str):
+        (self.a, a_bytes), self.b = byte_level(byte_tokenizer), SentencePieceProcessor(model_file=piece_tokenizer)
+        pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(piece[3:5], 16)]) if one else piece.replace(MARK, " ").encode() for piece, one in pieces]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in part]) for part in (a_bytes, self.b_bytes))
+        # Each id as it is written before another one of its group, and at the end.
+        self.a_written = np.array([[f"{i}{end}" for i in range(len(a_bytes))] for end in ",|"], object)
+        self.b_written = np.array([[f"{i}{end}" for i in range(len(pieces))] for end in ",;"], object)
+
+    def align(self, text: bytes) -> tuple | None:
+        """((n_a, n_b, n_groups), pairs, times, written groups) of a text, or None if the
+        pieces do not give it back, as bytes always do. A pair is an id of each in one
+        number."""
+        plain = text.decode()
+        a = self.a.encode_to_numpy(" " + plain, disallowed_special=()).astype(np.int64)
+        b = self.b.encode(plain, return_type="numpy").astype(np.int64)
+        if b"".join([self.b_bytes[i] for i in b.tolist()]) != b" " + text:
             return None
-        pairs, times, groups = [], [], []
-        for group_a, group_b in cut(a, b, self.a_sizes, self.b_sizes):
-            groups.append(f"{','.join(map(str, group_a))}|{','.join(map(str, group_b))}")
-            for i, n in counted(group_a):
-                for j, m in counted(group_b):
-                    pairs.append(i << 32 | j)
-                    times.append(n * m)
-        return len(a), len(b), len(groups), np.array(pairs, "<i8").tobytes(), np.array(times, "<i8").tobytes(), ";".join(groups)
-
-    def align(self, texts: list[str]) -> Iterator[tuple | None]:
-        """(n_a, n_b, n_groups, pairs, times, written groups) of each text."""
-        split = [UNITS.findall(" " + t) for t in texts]
-        if len(self.known) > self.room:
-            self.known = {}
-        new = list({u for units in split for u in units if u not in self.known})
-        # The piece tokenizer puts a space before each text itself, but not before an empty one.
-        for unit, b in zip(new, self.b.encode([u[1:] for u in new], num_threads=1)):
-            self.known[unit] = self.unit(unit, b if len(unit) > 1 else [self.space])
-        for units in split:
-            found = [self.known[u] for u in units]
-            if None in found:
-                yield None
-                continue
-            n_a, n_b, n_groups, pairs, times, groups = zip(*found)
-            pairs, at = np.unique(np.frombuffer(b"".join(pairs), "<i8"), return_inverse=True)
-            times = np.bincount(at, np.frombuffer(b"".join(times), "<i8")).astype(np.int64)
-            yield sum(n_a), sum(n_b), sum(n_groups), pairs, times, ";".join(groups)
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = np.zeros(a_ends[-1] + 1, np.int64)
+        ends[a_ends] += 1
+        ends[b_ends] += 1
+        a_last, b_last = ends[a_ends] == 2, ends[b_ends] == 2
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        a_until, b_until = np.cumsum(np.bincount(a_group)), np.cumsum(np.bincount(b_group))
+
+        sizes = len(a), len(b), len(a_until)
+
+        # The ids in the order of writing: each group's of the first, then of the second tokenizer.
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.concatenate([[0], b_until])[a_group]] = self.a_written[a_last.astype(int), a]
+        written[np.arange(len(b)) + a_until[b_group]] = self.b_written[b_last.astype(int), b]
+
+        # Groups are short, except in odd texts; there ids are counted before they are paired.
+        a_times, b_times = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+        if np.bincount(a_group) @ np.bincount(b_group) > MANY:
+            (a, a_group, a_times), (b, b_group, b_times) = distinct_ids(a, a_group), distinct_ids(b, b_group)
+        b_counts = np.bincount(b_group)
+        partners, first = b_counts[a_group], (np.cumsum(b_counts) - b_counts)[a_group]
+        x = np.repeat(np.arange(len(a)), partners)
+        y = np.arange(len(x)) + np.repeat(first - np.cumsum(partners) + partners, partners)
+        pairs, at = np.unique(a[x] << 32 | b[y], return_inverse=True)
+        times = np.bincount(at, a_times[x] * b_times[y]).astype(np.int64)
+        return sizes, pairs, times, "".join(written.tolist())[:-1]
 
 
 @functools.lru_cache(maxsize=1)
@@ -132,10 +116,10 @@ def align_texts(texts: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
         known = aligner(byte_tokenizer, piece_tokenizer)
         for batch in batches:
             rows = []
-            for text, copies, found in zip(batch["text"], batch["copies"], known.align([t.decode() for t in batch["text"]])):
-                if found:
-                    n_a, n_b, n_groups, pairs, times, groups = found
-                    rows.append((hashlib.sha256(text).hexdigest(), copies, n_a, n_b, n_groups, int(times.sum()),
+            for text, copies in zip(batch["text"], batch["copies"]):
+                if found := known.align(text):
+                    sizes, pairs, times, groups = found
+                    rows.append((hashlib.sha256(text).hexdigest(), copies, *sizes, int(times.sum()),
                                  hashlib.sha256(groups.encode()).hexdigest(), pairs, times))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in ALIGNED.split(", ")])
 

@@ -117,7 +117,10 @@ def aligned(a_ids, b_ids, a_bytes, b_bytes):
     return groups
 
 
-def test_token_links(docs, nothing):
+@pytest.mark.parametrize("many", [links.MANY, 0])
+def test_token_links(docs, nothing, monkeypatch, many):
+    """Counting ids before pairing them must change nothing."""
+    monkeypatch.setattr(links, "MANY", many)
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a.encode_special_tokens = True
