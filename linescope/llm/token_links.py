@@ -17,6 +17,9 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,12 @@ from linescope.llm.word_ids import byte_letters
 
 #: How byte-level tokenizers of this family split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_OTHER, _LATIN = r"[\S\x1c-\x1f]", "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Units end where no token of either tokenizer reaches on: after a word of Latin letters
+#: with punctuation or white space behind it, before a space, and after a single line break.
+UNITS = re.compile(rf"(?s) ?[{_LATIN}]+(?=[^\w>▁]|\Z)|.+?(?:(?<={_OTHER})(?= )|(?<={_OTHER}\n)(?={_OTHER})|\Z)")
+#: Pieces that would reach over the end of a unit.
+OVER = re.compile(rf"[^▁]▁|\n|[{_LATIN}][^\w>▁]")
 MARK = "▁"
 MANY = 1 << 22
 CHUNK_BITS = 9
@@ -56,24 +65,48 @@ def distinct_ids(ids: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class Aligner:
-    """Aligns texts under two tokenizers."""
+    """Aligns texts under two tokenizers. The ids of the units of the last ``room`` to
+    twice as many misses are held, so that common words are tokenized once."""
 
-    def __init__(self, byte_tokenizer: str, piece_tokenizer: str):
+    def __init__(self, byte_tokenizer: str, piece_tokenizer: str, room: int = 200_000):
         (self.a, a_bytes), self.b = byte_level(byte_tokenizer), SentencePieceProcessor(model_file=piece_tokenizer)
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
+        if over := [piece for piece, one in pieces if not one and OVER.search(piece)]:
+            raise ValueError(f"pieces reach over the end of a word: {over[:5]}")
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if one else piece.replace(MARK, " ").encode() for piece, one in pieces]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in part]) for part in (a_bytes, self.b_bytes))
         # Each id as it is written before another one of its group, and at the end.
         self.a_written = np.array([[f"{i}{end}" for i in range(len(a_bytes))] for end in ",|"], object)
         self.b_written = np.array([[f"{i}{end}" for i in range(len(pieces))] for end in ",;"], object)
-
-    def align(self, text: bytes) -> tuple | None:
-        """((n_a, n_b, n_groups), pairs, times, written groups) of a text, or None if the
+        self.room, self.old, self.new = room, {}, {}
+
+    def learn(self, units: set[str]) -> None:
+        """Hold the ids of both tokenizers for each unit."""
+        if len(self.new) > self.room:
+            self.old, self.new = self.new, {}
+        missing = []
+        for unit in units.difference(self.new):
+            if unit in self.old:
+                self.new[unit] = self.old[unit]
+            else:
+                missing.append(unit)
+        # The piece tokenizer puts a space before each text; a line break keeps it off the unit.
+        for unit, b in zip(missing, self.b.encode(["\n" + u for u in missing], num_threads=1)):
+            a = self.a.encode(unit, disallowed_special=())
+            self.new[unit] = array("i", a).tobytes(), array("i", b[2:]).tobytes()
+
+    def align_all(self, texts: Iterable[bytes]) -> Iterator[tuple | None]:
+        """What ``align`` finds for each text."""
+        split = [UNITS.findall(" " + text.decode()) for text in texts]
+        self.learn(set().union(*split))
+        for text, units in zip(texts, split):
+            a, b = (np.frombuffer(b"".join(part), np.int32).astype(np.int64) for part in zip(*[self.new[u] for u in units]))
+            yield self.align(text, a, b)
+
+    def align(self, text: bytes, a: np.ndarray, b: np.ndarray) -> tuple | None:
+        """((n_a, n_b, n_groups), pairs, times, written groups) from a text's ids, or None if the
         pieces do not give it back, as bytes always do. A pair is an id of each in one
         number."""
-        plain = text.decode()
-        a = self.a.encode_to_numpy(" " + plain, disallowed_special=()).astype(np.int64)
-        b = self.b.encode(plain, return_type="numpy").astype(np.int64)
         if b"".join([self.b_bytes[i] for i in b.tolist()]) != b" " + text:
             return None
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
@@ -83,9 +116,7 @@ class Aligner:
         a_last, b_last = ends[a_ends] == 2, ends[b_ends] == 2
         a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
         a_until, b_until = np.cumsum(np.bincount(a_group)), np.cumsum(np.bincount(b_group))
-
         sizes = len(a), len(b), len(a_until)
-
         # The ids in the order of writing: each group's of the first, then of the second tokenizer.
         written = np.empty(len(a) + len(b), object)
         written[np.arange(len(a)) + np.concatenate([[0], b_until])[a_group]] = self.a_written[a_last.astype(int), a]
@@ -116,8 +147,8 @@ def align_texts(texts: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
         known = aligner(byte_tokenizer, piece_tokenizer)
         for batch in batches:
             rows = []
-            for text, copies in zip(batch["text"], batch["copies"]):
-                if found := known.align(text):
+            for text, copies, found in zip(batch["text"], batch["copies"], known.align_all(batch["text"])):
+                if found:
                     sizes, pairs, times, groups = found
                     rows.append((hashlib.sha256(text).hexdigest(), copies, *sizes, int(times.sum()),
                                  hashlib.sha256(groups.encode()).hexdigest(), pairs, times))
