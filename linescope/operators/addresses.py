@@ -2,9 +2,9 @@
 49-digit address key.
 
 The registry becomes a flat gazetteer with one row per lookup key; each
-address is cleaned and expanded into a bounded set of candidate keys; one
-equi-join on the key (without its block part) and a ranking per address pick
-the building. Floor and unit come from the detail part. Nothing is matched
+address is cleaned and expanded into a bounded set of candidate keys; an
+equi-join on town, road or neighbourhood, and number finds the buildings, which
+are then compared with the address level by level. Floor and unit come from the detail part. Nothing is matched
 row by row in Python, and no table passes through the driver.
 """
 
@@ -129,85 +129,52 @@ def _block_of_detail(detail: Column) -> Column:
     return F.when(hit.isNotNull() & (n != ""), F.concat(n, F.lit("동")))
 
 
+NUMBER = r"^[0-9]+[^0-9 -]*(-[0-9]+)?$"
+ROAD = "(로|길)$"
+NEIGHBOURHOOD = "^[^0-9].*(동|읍|면|가)$"
+
+
 def standardize_addresses(addresses: DataFrame) -> DataFrame:
     """Clean each current address and expand it into ranked candidate keys.
 
-    One row per (address, candidate): ``prefix`` is a gazetteer lookup key
-    without its block part and without the neighbourhood's number, ``form`` the
-    key form, ``neighbourhood`` its name as written, ``block`` the block named
-    in the detail (NULL if none) and ``priority`` the candidate's rank: the
-    province as written (0) or left out (1).
+    An address is read by levels: region words, then a road or a neighbourhood with an
+    optional village, then the first number behind it. What follows the number is
+    ignored, and a number written on to its road is split off. One row per region word
+    that may be the town: ``lookup`` is town, road or neighbourhood (without its own
+    number), number and sub-number; ``priority`` counts the words between the town and
+    the road or neighbourhood. ``words`` are all words before it, ``neighbourhood`` and
+    ``village`` the names as written (lot forms), ``block`` the block named in the
+    detail (NULL if none).
     """
-    a = addresses.select("address_id", "base", "detail", clean_text("base").alias("clean_base"))
-    toks = _tokens(F.col("clean_base"))
-    a = a.select("address_id", "base", "detail", "clean_base", toks.alias("_t"))
-    n = F.size("_t")
-    last = _at("_t", -1)
-    numbered = last.rlike(r"^[0-9]+[^ -]*(-[0-9]+)?$")
-    body = F.when(n > 1, F.slice("_t", 1, n - 1)).otherwise(F.array().cast("array<string>"))
-    a = a.select("*", F.when(numbered, F.regexp_extract(last, r"^([0-9]+)", 1)).alias("_no"),
-                 F.when(numbered, F.coalesce(F.nullif(F.regexp_extract(last, r"-([0-9]+)", 1), F.lit("")),
-                                             F.lit("0"))).alias("_sub"),
-                 body.alias("_body"), _block_of_detail(F.col("detail")).alias("block"))
-    # Positions (1-based) of the road and of the neighbourhood within the body.
-    pos = F.sequence(F.lit(1), F.greatest(F.size("_body"), F.lit(1)))
-    road_at = F.array_max(F.filter(pos, lambda i: _at("_body", i).rlike("(로|길)$")))
-    nb_at = F.array_min(F.filter(pos, lambda i: _at("_body", i).rlike("[^0-9](동|읍|면|가)$|[0-9]동$")))
-    a = a.select("*", F.when(F.size("_body") > 0, road_at).alias("_road_at"),
-                 F.when(F.size("_body") > 0, nb_at).alias("_nb_at"))
-
-    def head(upto):
-        return F.when(upto > 1, F.slice("_body", 1, upto - 1)).otherwise(F.array().cast("array<string>"))
-
-    road = _at("_body", F.col("_road_at"))
-    nb = _at("_body", F.col("_nb_at"))
-    after_nb = _at("_body", F.col("_nb_at") + 1)
-    village = F.when(after_nb.rlike("리$") & (F.col("_nb_at") + 1 < F.coalesce(F.col("_road_at"), F.lit(10 ** 6))),
-                     after_nb).otherwise(F.lit(""))
-    has_nb_before_road = F.col("_nb_at").isNotNull() & (F.col("_nb_at") < F.col("_road_at"))
-    # (form, head tokens, locality parts between head and number)
-    shapes = F.array(
-        F.struct(F.lit("road").alias("form"), head(F.col("_road_at")).alias("head"),
-                 F.array(road).alias("mid"), F.lit(0).alias("variant")),
-        F.struct(F.lit("road").alias("form"), head(F.col("_nb_at")).alias("head"),
-                 F.array(road).alias("mid"), F.lit(0).alias("variant")),
-        F.struct(F.lit("legal_road").alias("form"), head(F.col("_nb_at")).alias("head"),
-                 F.array(nb, road).alias("mid"), F.lit(0).alias("variant")),
-        F.struct(F.lit("lot").alias("form"), head(F.col("_nb_at")).alias("head"),
-                 F.array(nb, village).alias("mid"), F.lit(0).alias("variant")),
-        F.struct(F.lit("admin_lot").alias("form"), head(F.col("_nb_at")).alias("head"),
-                 F.array(nb, village).alias("mid"), F.lit(0).alias("variant")))
-    usable = F.filter(shapes, lambda s: (
-        ((s["form"] == "road") & F.col("_road_at").isNotNull()
-         & ((s["head"] == head(F.col("_road_at"))) | has_nb_before_road))
-        | ((s["form"] == "legal_road") & has_nb_before_road)
-        | (s["form"].isin("lot", "admin_lot") & F.col("_nb_at").isNotNull() & F.col("_road_at").isNull())))
-    shaped = a.where(F.col("_no").isNotNull()).select(
-        "address_id", "block", "_no", "_sub", F.explode(usable).alias("s"))
-    # Head interpretations: first token is the province (full or short form), or no province at all.
-    hd = F.col("s.head")
-    heads = F.array(
-        F.struct(F.when(F.size(hd) >= 2, _at(hd, 1)).alias("p"),
-                 F.array_join(F.slice(hd, 2, F.greatest(F.size(hd) - 1, F.lit(1))), " ").alias("cd"),
-                 F.lit(0).alias("prio")),
-        F.struct(F.lit("").alias("p"), F.array_join(hd, " ").alias("cd"), F.lit(1).alias("prio")))
-    cand = shaped.select("address_id", "block", "_no", "_sub", "s.*", F.explode(heads).alias("h"))
-    cand = cand.where(F.col("h.p").isNotNull() & (F.col("h.cd") != ""))
-    # The neighbourhood's number is left out of the prefix and its name carried
-    # apart, so '가나동' meets '가나1동' and '가나12동' alike.
-    lot_form = F.col("form").isin("lot", "admin_lot")
-    written = F.when(F.col("form") == "road", F.lit("")).otherwise(_at("mid", 1))
-    plain = F.array(unnumbered(written))
-    # Lot forms also leave the village out of the prefix and carry it apart, so
-    # an address that skips the village can still meet its building.
-    mid = F.when(F.col("form") == "road", F.col("mid")).when(lot_form, plain).otherwise(
-        F.concat(plain, F.slice("mid", 2, 1)))
-    village = F.when(lot_form, _at("mid", 2)).otherwise(F.lit(""))
-    prefix = F.concat_ws("|", F.col("h.p"), F.col("h.cd"), F.array_join(mid, "|"), F.col("_no"), F.col("_sub"))
-    return (cand.select("address_id", prefix.alias("prefix"), "form", written.alias("neighbourhood"),
-                        village.alias("village"), "block", F.col("h.prio").alias("priority"))
-            .groupBy("address_id", "prefix", "form", "neighbourhood", "village", "block")
-            .agg(F.min("priority").alias("priority")))
+    spaced = F.regexp_replace(clean_text("base"), r"(로|길|동|읍|면|리)([0-9]+(?:-[0-9]+)?)(?= |$)", "$1 $2")
+    a = addresses.select("address_id", _tokens(spaced).alias("_t"), _block_of_detail(F.col("detail")).alias("block"))
+    at = F.sequence(F.lit(1), F.greatest(F.size("_t"), F.lit(1)))
+
+    def number_after(i):
+        return F.array_min(F.filter(at, lambda j: (j > i) & _at("_t", j).rlike(NUMBER) & ~_at("_t", j).rlike("(동|층)$")))
+
+    road_at = F.array_max(F.filter(at, lambda i: _at("_t", i).rlike(ROAD)))
+    nb_at = F.array_min(F.filter(at, lambda i: _at("_t", i).rlike(NEIGHBOURHOOD)))
+    a = a.select("*", road_at.alias("_road_at"), nb_at.alias("_nb_at"))
+    a = a.select("*", number_after(F.col("_road_at")).alias("_road_no"), number_after(F.col("_nb_at")).alias("_lot_no"))
+    by_road = F.col("_road_no").isNotNull()
+    name_at = F.when(by_road, F.col("_road_at")).when(F.col("_lot_no").isNotNull(), F.col("_nb_at"))
+    a = a.select("address_id", "block", "_t", by_road.alias("_by_road"), name_at.alias("_name_at"),
+                 _at("_t", F.when(by_road, F.col("_road_no")).otherwise(F.col("_lot_no"))).alias("_no"))
+    a = a.where(F.col("_name_at") > 1)
+    name, after = _at("_t", F.col("_name_at")), _at("_t", F.col("_name_at") + 1)
+    sub = F.coalesce(F.nullif(F.regexp_extract("_no", r"-([0-9]+)", 1), F.lit("")), F.lit("0"))
+    a = a.select("address_id", "block", F.when(F.col("_by_road"), "road").otherwise("lot").alias("form"),
+                 F.slice("_t", 1, F.col("_name_at") - 1).alias("words"),
+                 F.when(F.col("_by_road"), "").otherwise(name).alias("neighbourhood"),
+                 F.when(~F.col("_by_road") & after.rlike("리$"), after).otherwise("").alias("village"),
+                 F.concat_ws("|", F.when(F.col("_by_road"), name).otherwise(unnumbered(name)),
+                             F.regexp_extract("_no", r"^([0-9]+)", 1), sub).alias("_rest"))
+    # Towns of two words are found by either word.
+    towns = a.select("*", F.posexplode("words").alias("_i", "_town"))
+    return (towns.groupBy("address_id", F.concat_ws("|", "_town", "_rest").alias("lookup"), "form", "words",
+                          "neighbourhood", "village", "block")
+            .agg(F.min(F.size("words") - 1 - F.col("_i")).alias("priority")))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -219,70 +186,86 @@ def unnumbered(neighbourhood: Column) -> Column:
     return F.regexp_replace(neighbourhood, "[0-9]+동$", "동")
 
 
-def _split_key(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer keys split into the part before the block (``prefix``, with the
-    neighbourhood's number left out), the neighbourhood's name, the village of
-    lot keys (moved out of the prefix) and the block name."""
+def province_names(province: Column) -> Column:
+    """The names a province goes by: in full, its first two characters, and for four-
+    character names the first and third ('충청북도' is '충북')."""
+    short = F.concat(F.substring(province, 1, 1), F.substring(province, 3, 1))
+    names = F.array(province, F.substring(province, 1, 2), F.when(F.length(province) == 4, short))
+    return F.filter(F.array_distinct(names), lambda n: n.isNotNull() & (n != ""))
+
+
+def _registry_levels(gazetteer: DataFrame) -> DataFrame:
+    """The gazetteer's keys by level: province, town words, road or neighbourhood,
+    village, numbers and block; one row per building and form."""
     parts = F.split("lookup_key", r"\|")
-    n = F.size(parts)
-    lot_form = F.col("form").isin("lot", "admin_lot")
-    # Lot keys are P|CD|neighbourhood|village|lot|sub_lot|block: the village moves out of the prefix.
-    named = F.when(F.col("form") == "road", F.lit("")).otherwise(_at(parts, 3))
-    front = F.concat(F.slice(parts, 1, 2), F.array(unnumbered(named)))
-    kept = (F.when(lot_form, F.concat(front, F.slice(parts, 5, n - 5)))
-            .when(F.col("form") == "legal_road", F.concat(front, F.slice(parts, 4, n - 4)))
-            .otherwise(F.slice(parts, 1, n - 1)))
-    return gazetteer.select("building_id", "form", F.array_join(kept, "|").alias("prefix"),
-                            named.alias("neighbourhood_name"),
-                            F.when(lot_form, _at(parts, 4)).otherwise(F.lit("")).alias("village_name"),
-                            _at(parts, -1).alias("block_name"))
+    rest = F.slice(parts, 2, F.size(parts))
+    g = (gazetteer.select("building_id", "form", _at(parts, 1).alias("_p"), rest.alias("_r"))
+         .groupBy("building_id", "form", "_r").agg(F.max_by("_p", F.length("_p")).alias("province")))
+    road, legal_road = F.col("form") == "road", F.col("form") == "legal_road"
+    named = F.when(road, "").otherwise(_at("_r", 2))
+    name = F.when(road, _at("_r", 2)).when(legal_road, _at("_r", 3)).otherwise(unnumbered(named))
+    return g.select("building_id", "form", "province", _tokens(_at("_r", 1)).alias("town_words"),
+                    named.alias("neighbourhood_name"),
+                    F.when(road | legal_road, "").otherwise(_at("_r", 3)).alias("village_name"),
+                    F.concat_ws("|", name, _at("_r", -3), _at("_r", -2)).alias("_rest"), _at("_r", -1).alias("block_name"))
 
 
 def resolve_buildings(addresses: DataFrame, candidates: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """One building per current address, or NULL.
 
-    A candidate is accepted when the registry holds its key with the block
-    named in the detail (rank 0), with an unnamed block (rank 1), or when its
-    key without the block names only one building (rank 2). The best is the
-    lowest (rank, candidate priority, building id); a skipped village lowers
-    the priority to at least 1. Neighbourhoods agree if their names are equal
-    or, at priority 2, if only one of them is numbered.
-
-    The gazetteer is first reduced to one row per full key and one per key
-    without the block, so every join returns at most one row per candidate
-    and village: a complex of many blocks, however many addresses name it,
-    never multiplies the rows.
+    Candidates meet the registry where keys are most selective: at the town, the road or
+    neighbourhood, and the number. The other levels are then compared by word. A region
+    that the address names must be the building's own; a district is known by every name
+    that the registry gives it. Words that name nothing in the registry are skipped.
+
+    A candidate is accepted when the registry has the block named in the detail (rank 0),
+    an unnamed block (rank 1), or only one building there (rank 2). The best is the
+    lowest (rank, priority): a missing province costs 1, a neighbourhood that agrees only
+    without its number 2, a skipped village 1, and each skipped word 2. An address that
+    fits buildings of two places equally well stays unresolved.
+
+    The registry is first reduced to one row per key and block and one per key, so a
+    complex of many blocks, however many addresses name it, never multiplies the rows.
     """
-    g = _split_key(gazetteer)
-    full = g.groupBy("prefix", "form", "neighbourhood_name", "village_name", "block_name").agg(F.min("building_id").alias("building_id"))
-    single = (g.groupBy("prefix", "form", "neighbourhood_name", "village_name")
-              .agg(F.count_distinct("building_id").alias("_n"), F.min("building_id").alias("building_id"))
-              .where(F.col("_n") == 1).drop("_n"))
-    c = candidates
-    named = (c.where(F.col("block").isNotNull())
-             .join(full, (c.prefix == full.prefix) & (c.form == full.form) & (c.block == full.block_name))
-             .select(c.address_id, c.priority, c.village, full.village_name, c.neighbourhood, full.neighbourhood_name,
-                     full.building_id, c.form,
-                     F.lit(0).alias("block_rank")))
-    unnamed = (c.join(full, (c.prefix == full.prefix) & (c.form == full.form) & (full.block_name == ""))
-               .select(c.address_id, c.priority, c.village, full.village_name, c.neighbourhood, full.neighbourhood_name,
-                     full.building_id, c.form,
-                       F.lit(1).alias("block_rank")))
-    only = (c.join(single, (c.prefix == single.prefix) & (c.form == single.form))
-            .select(c.address_id, c.priority, c.village, single.village_name, c.neighbourhood, single.neighbourhood_name,
-                    single.building_id, c.form,
-                    F.lit(2).alias("block_rank")))
-    hits = named.unionByName(unnamed).unionByName(only)
-    village_ok = (F.col("village") == F.col("village_name")) | (F.col("village") == "")
-    same_name = F.col("neighbourhood") == F.col("neighbourhood_name")
-    name_ok = (same_name | (F.col("neighbourhood") == unnumbered(F.col("neighbourhood")))
-               | (F.col("neighbourhood_name") == unnumbered(F.col("neighbourhood_name"))))
-    priority = F.when(~same_name, F.lit(2)) \
-        .when(F.col("village") != F.col("village_name"), F.greatest("priority", F.lit(1))) \
-        .otherwise(F.col("priority"))
-    best = (hits.where(village_ok & name_ok)
-            .groupBy("address_id")
-            .agg(F.min(F.struct("block_rank", priority.alias("priority"), "building_id", "form")).alias("b")))
+    g = _registry_levels(gazetteer)
+    district = ["province", "_district"]
+    g = g.withColumn("_district", F.coalesce(_at("town_words", -1), F.lit("")))
+    names = (g.select(*district, F.explode_outer("town_words").alias("_w")).distinct()
+             .groupBy(*district).agg(F.collect_set("_w").alias("_words"))
+             .select(*district, F.concat(province_names(F.col("province")), "_words").alias("own"),
+                     F.when(F.size("_words") > 0, F.col("_words")).otherwise(province_names(F.col("province"))).alias("_towns")))
+    g = g.join(names, district).withColumn("_town", F.explode("_towns"))
+    key = [F.concat_ws("|", "_town", "_rest").alias("lookup"), "form", "province", "own", "neighbourhood_name", "village_name"]
+    with_block = g.groupBy(*key, "block_name").agg(F.min("building_id").alias("building_id"))
+    unnamed = F.min(F.when(F.col("block_name") == "", F.col("building_id")))
+    only = F.when(F.min("building_id") == F.max("building_id"), F.min("building_id"))
+    without = g.groupBy(*key).agg(F.coalesce(unnamed, only).alias("building_id"),
+                                  F.when(unnamed.isNotNull(), 1).otherwise(2).alias("block_rank"))
+
+    # Which words of an address name a region of the registry.
+    regions = names.select(F.explode("own").alias("_w")).distinct()
+    named = (candidates.select("address_id", F.explode("words").alias("_w")).distinct().join(regions, "_w")
+             .groupBy("address_id").agg(F.collect_set("_w").alias("regions")))
+    c = candidates.withColumnRenamed("form", "_form").join(named, "address_id")
+    kind = F.when(F.col("form").isin("road", "legal_road"), "road").otherwise("lot") == F.col("_form")
+    hits = (c.join(with_block, "lookup").where(kind & (F.col("block") == F.col("block_name"))).drop("block_name")
+            .withColumn("block_rank", F.lit(0))
+            .unionByName(c.join(without.where(F.col("building_id").isNotNull()), "lookup").where(kind)))
+
+    written, registered = F.col("neighbourhood"), F.col("neighbourhood_name")
+    lot, same_name = F.col("_form") == "lot", F.col("neighbourhood") == F.col("neighbourhood_name")
+    fits = ((F.size(F.array_except("regions", "own")) == 0)
+            & (~lot | same_name | (written == unnumbered(written)) | (registered == unnumbered(registered)))
+            & ((F.col("village") == F.col("village_name")) | (F.col("village") == "")))
+    skipped = F.size(F.filter("words", lambda w: ~F.array_contains("own", w) & (unnumbered(w) != unnumbered(registered))))
+    priority = (2 * skipped + F.when(lot & ~same_name, 2).otherwise(0)
+                + F.when(F.col("village") != F.col("village_name"), 1).otherwise(0)
+                + F.when(F.arrays_overlap("words", province_names(F.col("province"))), 0).otherwise(1))
+    hits = hits.where(fits).select("address_id", "block_rank", priority.alias("priority"), "building_id", "form")
+    best = hits.groupBy("address_id").agg(
+        F.min(F.struct("block_rank", "priority", "building_id", "form")).alias("b"),
+        F.max_by("building_id", F.struct(-F.col("block_rank"), -F.col("priority"), "building_id")).alias("_last"))
+    best = best.where(F.col("b.building_id") == F.col("_last"))
     return (addresses.select("address_id", "customer_id", "base", "detail")
             .join(best, "address_id", "left")
             .select("address_id", "customer_id", "base", "detail", F.col("b.building_id").alias("building_id"),

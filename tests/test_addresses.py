@@ -54,6 +54,30 @@ def test_four_spellings_of_one_unit_give_one_key(spark):
     assert key[-20:] == "00000102" + "00000015" + "1503"  # block, floor, unit
 
 
+def test_everyday_spellings_find_the_building(spark):
+    # Made-up registry rows: two buildings of one city's districts, and a namesake town elsewhere.
+    fields = schemas.BUILDINGS.fieldNames()
+    base = dict(building_rows(spark).first().asDict(), province="가나다도", city_district="라마시 바사구", road="나무로",
+                legal_neighbourhood="아자동", admin_neighbourhood="아자1동", number=12, sub_number=0, lot=5, sub_lot=0,
+                block_name="", building_id="C1")
+    rows = [base, dict(base, city_district="바사구", number=14, building_id="C2"),
+            dict(base, city_district="라마시 차카구", number=16, building_id="C3"),
+            dict(base, province="타파특별시", city_district="바사구", number=18, building_id="C4"),
+            dict(base, province="타파특별시", city_district="바사구", number=14, building_id="C5")]
+    b = spark.createDataFrame([tuple(r[f] for f in fields) for r in rows], schemas.BUILDINGS)
+    # Made-up addresses: spellings of one building, then ones that must stay apart.
+    spellings = ["가나다도 라마시 바사구 나무로 12", "라마시 나무로 12", "가다 라마시 나무로 12", "가나 바사구 나무로 12",
+                 "가나다도 라마시 바사구 나무로 12 한빛타워", "가나다도 라마시 옛이름 나무로 12", "가나다도 라마시 나무로12",
+                 "가나다도 바사구 아자동 나무로 12 101동", "라마시 바사구 아자2동 나무로 12"]
+    others = {"하하시 나무로 12": None, "타파특별시 라마시 나무로 12": None, "라마시 차카구 나무로 12": None,
+              "라마시 나무로 16": "C3", "가나다도 라마시 바사구 나무로 14": "C2", "바사구 나무로 14": None,
+              "타파 바사구 나무로 14": "C5", "나무로 12": None}
+    adr = addresses(spark, [(i, text, None) for i, text in enumerate([*spellings, *others])])
+    resolved = AD.resolve_buildings(adr, AD.standardize_addresses(adr), AD.build_gazetteer(b))
+    got = {r.base: r.building_id for r in resolved.collect()}
+    assert got == dict.fromkeys(spellings, "C1") | others
+
+
 def test_ambiguous_or_unknown_addresses_stay_unmatched(spark):
     # Made-up addresses against the made-up registry.
     rows = [(1, "가나특별시 다라구 사아로 45", "15층"),  # two named blocks, none given
