@@ -279,17 +279,40 @@ def score_bigrams(evidence: DataFrame) -> DataFrame:
     return evidence.select(*PAIR_KEY, *bigram_scores())
 
 
-def scored_pairs(evidence: DataFrame) -> DataFrame:
-    """Both scores at once, plus what the matchers rank and filter on."""
-    return evidence.select(*PAIR_KEY, "name", F.size("keywords").alias("keyword_count"),
-                           *keyword_scores(), *bigram_scores())
+def matched_texts(enriched: DataFrame, linked: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Both scores of the pairs that share any text, which are all that a matcher can take.
+
+    The keywords of each building's POIs form an index: by their first characters for
+    whole keywords, by their bigrams for parts. Names of the building's non-subway cells
+    are looked up in it, so a cell and a POI without a common word never meet."""
+    cells = linked.where(~F.coalesce(F.col("transit_tags").contains(SUBWAY_TAG), F.lit(False)))
+    cells = cells.select("site_id", "sector_id", "building_id", "name", "bigrams")
+    words = keywords.groupBy("poi_id").agg(
+        F.filter(sorted_set(F.flatten(F.collect_list("keywords"))), lambda k: k != "").alias("words"))
+    pois = enriched.select("poi_id", "building_id").distinct().join(words, "poi_id")
+    index = pois.select("building_id", "poi_id", F.explode("words").alias("word"))
+    pair = ["site_id", "sector_id", "building_id", "poi_id"]
+
+    exact = word_hits(cells, pair[:3], "name", index, within="building_id").select(*pair, F.col("word").alias("hit"))
+    at = F.when(F.length("word") > 1, F.sequence(F.lit(1), F.length("word") - 1))
+    pieces = index.select("*", F.explode(F.transform(at, lambda i: F.substring("word", i, F.lit(2)))).alias("piece"))
+    partial = cells.select(*pair[:3], F.explode("bigrams").alias("piece")).join(pieces, ["building_id", "piece"])
+    found = (exact.unionByName(partial.select(*pair, "piece", "word"), allowMissingColumns=True).groupBy(*pair)
+             .agg(F.array_sort(F.collect_set("hit")).alias("hits"), F.nullif(F.count_distinct("piece"), F.lit(0)).alias("partial_num"),
+                  F.nullif(F.count_distinct("word"), F.lit(0)).alias("keywords_hit")))
+    exact_num = F.nullif(F.size("hits"), F.lit(0))
+    return (found.join(enriched.select("poi_id", "building_id", "category_id").distinct(), ["poi_id", "building_id"])
+            .join(words, "poi_id").join(cells.select("site_id", "sector_id", "name").distinct(), ["site_id", "sector_id"])
+            .select(*PAIR_KEY, "name", "hits", exact_num.alias("exact_num"),
+                    (exact_num / F.size("words")).alias("exact_ratio"), "partial_num", "keywords_hit"))
 
 
 # ---------------------------------------------------------------- matching cascade
 
 def _null_safe_pair_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    cond = (left.poi_id == right.poi_id) & left.category_id.eqNullSafe(right.category_id)
-    return left.join(right, cond, how).drop(right.poi_id).drop(right.category_id)
+    right = right.withColumnsRenamed({"poi_id": "_poi_id", "category_id": "_category_id"})
+    same = (F.col("poi_id") == F.col("_poi_id")) & F.col("category_id").eqNullSafe(F.col("_category_id"))
+    return left.join(right, same, how).drop("_poi_id", "_category_id")
 
 
 def match_apartments(scored: DataFrame, enriched: DataFrame, categories: DataFrame) -> DataFrame:
@@ -323,12 +346,14 @@ def tier_lexicon(categories: DataFrame) -> DataFrame:
     return lex.distinct()
 
 
-def word_hits(texts: DataFrame, key_cols: list[str], text_col: str, words: DataFrame) -> DataFrame:
+def word_hits(texts: DataFrame, key_cols: list[str], text_col: str, words: DataFrame, within: str | None = None
+              ) -> DataFrame:
     """Every (text, word, start) where ``word`` occurs literally in the text.
 
     An equi-join blocked on each word's first two characters (one for one-
     character words), then a literal comparison of the whole word; no pair of
-    a text and a word is compared unless they share that prefix."""
+    a text and a word is compared unless they share that prefix. With ``within``, a
+    column of both tables, texts only meet the words of their own group."""
     n = F.length(F.col(text_col))
     starts = texts.select(*key_cols, F.col(text_col).alias("_t"),
                           F.explode(F.when(n > 0, F.sequence(F.lit(1), n))).alias("start"))
@@ -337,7 +362,7 @@ def word_hits(texts: DataFrame, key_cols: list[str], text_col: str, words: DataF
         F.struct(F.substring("_t", F.col("start"), F.lit(2)).alias("_k"), F.lit(2).alias("_kl")))))
     w = words.select("*", F.substring("word", 1, 2).alias("_k"),
                      F.least(F.length("word"), F.lit(2)).alias("_kl"))
-    return (keyed.join(w, ["_k", "_kl"])
+    return (keyed.join(w, ["_k", "_kl", *([within] if within else [])])
             .where(F.substring("_t", F.col("start"), F.length("word")) == F.col("word"))
             .drop("_k", "_kl", "_t"))
 
@@ -381,26 +406,36 @@ def classify_by_keyword(cleaned: DataFrame, claimed: DataFrame, categories: Data
             .select("site_id", "sector_id", "category_id", "tier", "word"))
 
 
-def ranked_candidates(scored: DataFrame, enriched: DataFrame, categories: DataFrame, claimed: DataFrame,
-                      consolidated: DataFrame) -> DataFrame:
-    """The best candidate of every unclaimed cell, ranked over all its pairs by
-    whether the cell's name holds the POI's primary name, then exact_num, exact_ratio, partial_num and keywords hit (each
-    descending, NULLs last), then more keywords, then POI and category id."""
+def cells_with_keywords(cleaned: DataFrame, categories: DataFrame, deny_words: DataFrame | None = None) -> DataFrame:
+    """(site_id, sector_id) of the cells whose names hold a word of any category. A name
+    with one of ``deny_words`` counts as having none."""
+    key = ["site_id", "sector_id"]
+    found = word_hits(cleaned, key, "name", tier_lexicon(categories).select("word").distinct()).select(*key).distinct()
+    if deny_words is None:
+        return found
+    return found.join(word_hits(cleaned, key, "name", deny_words).select(*key).distinct(), key, "left_anti")
+
+
+def ranked_candidates(matched: DataFrame, enriched: DataFrame, categories: DataFrame, claimed: DataFrame,
+                      pois: DataFrame) -> DataFrame:
+    """The best candidate of every unclaimed cell: first pairs with one of the POI's own
+    names among the hits, then by exact_num, exact_ratio, partial_num and keywords hit
+    (each descending, NULLs last), then by POI and category id."""
     flags = enriched.select("poi_id", "category_id", "building_flag", "area_flag").distinct()
-    cand = (scored.join(claimed.select("site_id", "sector_id").distinct(), ["site_id", "sector_id"], "left_anti"))
+    cand = (matched.join(claimed.select("site_id", "sector_id").distinct(), ["site_id", "sector_id"], "left_anti"))
     cand = _null_safe_pair_join(cand, flags, "left")
     levels = poi_categories(categories).select("category_id", F.col("level_3").alias("_level_3"))
     cand = cand.join(levels, "category_id", "left")
-    primary = F.regexp_replace(F.col("name"), r"[()\[\]{},\s]", "")
-    names = consolidated.groupBy("poi_id").agg(F.max(primary).alias("_poi_name"))
+    own = F.explode(F.array("name", "name_2", "name_3", "name_4")).alias("_name")
+    names = pois.select("poi_id", own).groupBy("poi_id").agg(F.collect_set("_name").alias("_names"))
     cand = cand.join(names, "poi_id", "left")
-    named = F.coalesce((F.col("_poi_name") != "") & F.col("name").contains(F.col("_poi_name")), F.lit(False))
+    named = F.coalesce(F.arrays_overlap("hits", "_names"), F.lit(False))
     order = [named.desc(), F.col("exact_num").desc_nulls_last(),
              F.col("exact_ratio").desc_nulls_last(), F.col("partial_num").desc_nulls_last(),
-             F.col("keywords_hit").desc_nulls_last(), F.col("keyword_count").desc_nulls_last(),
+             F.col("keywords_hit").desc_nulls_last(),
              F.col("poi_id").asc_nulls_last(), F.col("category_id").asc_nulls_last()]
     w = Window.partitionBy("site_id", "sector_id").orderBy(*order)
-    return cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_names")
 
 
 MATCH_COLUMNS = ["site_id", "sector_id", "poi_id", "category_id", "name", "exact_num", "exact_ratio",
@@ -410,12 +445,12 @@ MATCH_COLUMNS = ["site_id", "sector_id", "poi_id", "category_id", "name", "exact
 def match_buildings(best: DataFrame) -> DataFrame:
     """Winners that are building-flagged, not car parks, with a keyword hit."""
     return best.where((F.col("building_flag") == 1) & F.col("_level_3").isNotNull()
-                      & (F.col("_level_3") != CAR_PARK_LEVEL_3) & (F.col("exact_ratio") > 0)).select(*MATCH_COLUMNS)
+                      & (F.col("_level_3") != CAR_PARK_LEVEL_3) & (F.col("exact_num") > 0)).select(*MATCH_COLUMNS)
 
 
 def match_areas(best: DataFrame) -> DataFrame:
     """Winners that are area-flagged with a keyword hit."""
-    return best.where((F.col("area_flag") == 1) & (F.col("exact_ratio") > 0)).select(*MATCH_COLUMNS)
+    return best.where((F.col("area_flag") == 1) & (F.col("exact_num") > 0)).select(*MATCH_COLUMNS)
 
 
 def cell_place_id(category: Column, cells_prefix: str = "") -> Column:

@@ -34,9 +34,14 @@ class Catalogue:
         self.raw_pois, self.raw_cells, self.access_points, self.categories = pois, cells, access_points, categories
 
     @classmethod
-    def of(cls, spark: SparkSession, base_dir: str) -> "Catalogue":
+    def of(cls, spark: SparkSession, base_dir: str, indoor: bool = False) -> "Catalogue":
+        """With ``indoor``, the radio cells inside buildings are matched too; a sector
+        in both tables counts as in ``cells``."""
         t = Tables(spark, base_dir)
-        return cls(t.pois, t.cells, t.access_points, t.categories)
+        cells = t.cells
+        if indoor:
+            cells = cells.unionByName(t.indoor_cells.join(t.cells.select("site_id", "sector_id"), ["site_id", "sector_id"], "left_anti"))
+        return cls(t.pois, cells, t.access_points, t.categories)
 
     @stage
     def pois(self):
@@ -87,29 +92,36 @@ class Catalogue:
         return PL.pair_evidence(self.pairs, self.linked, self.keywords)
 
     @stage
-    def scored(self):
-        return PL.scored_pairs(self.evidence)
+    def matched(self):
+        return PL.matched_texts(self.enriched, self.linked, self.keywords)
 
     @stage
     def apartments(self):
-        return PL.match_apartments(self.scored, self.enriched, self.categories)
+        return PL.match_apartments(self.matched, self.enriched, self.categories)
 
     @stage
     def fallback(self):
         return PL.fallback_apartments(self.cells, self.apartments)
 
+    @stage
+    def deny_words(self):
+        return PL.misleading_regions(self.cells, self.categories)
+
     @stage
     def keyword_cells(self):
         claimed = self.apartments.select("site_id", "sector_id").unionByName(self.fallback.select("site_id", "sector_id"))
-        return PL.classify_by_keyword(self.cells, claimed, self.categories,
-                                      deny_words=PL.misleading_regions(self.cells, self.categories))
+        return PL.classify_by_keyword(self.cells, claimed, self.categories, deny_words=self.deny_words)
 
-    @stage
-    def best(self):
+    def best_candidates(self, deny_words: DataFrame | None) -> DataFrame:
+        """The best POI of each cell that is no apartment and whose name holds no keyword."""
         claimed = (self.apartments.select("site_id", "sector_id")
                    .unionByName(self.fallback.select("site_id", "sector_id"))
-                   .unionByName(self.keyword_cells.select("site_id", "sector_id")))
-        return PL.ranked_candidates(self.scored, self.enriched, self.categories, claimed, self.pois)
+                   .unionByName(PL.cells_with_keywords(self.cells, self.categories, deny_words)))
+        return PL.ranked_candidates(self.matched, self.enriched, self.categories, claimed, self.raw_pois)
+
+    @stage
+    def best(self):
+        return self.best_candidates(self.deny_words)
 
     @functools.cached_property
     def buildings(self):
@@ -199,16 +211,18 @@ def classify_by_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     return Catalogue.of(spark, base_dir).keyword_cells
 
 
-def match_buildings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Catalogue.of(spark, base_dir).buildings
+def match_buildings(spark: SparkSession, base_dir: str, deny_words: DataFrame | None = None) -> DataFrame:
+    """The building-flagged POI that each free cell's name fits best, indoor cells included."""
+    best = Catalogue.of(spark, base_dir, indoor=True).best_candidates(deny_words)
+    return PL.match_buildings(best).select("site_id", "sector_id", "poi_id", "category_id")
 
 
 def match_areas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Catalogue.of(spark, base_dir).areas
+    return Catalogue.of(spark, base_dir, indoor=True).areas
 
 
 def map_cells_to_places(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Catalogue.of(spark, base_dir).cell_places
+    return Catalogue.of(spark, base_dir, indoor=True).cell_places
 
 
 def map_indoor_cells_to_places(spark: SparkSession, base_dir: str) -> DataFrame:

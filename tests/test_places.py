@@ -94,3 +94,35 @@ def test_indoor_cells_find_places_of_their_own_building(spark, sf_small):
     near = (matched.join(homes, ["site_id", "sector_id"]).join(pois, F.substring("place_id", -10, 10) == F.col("poi"))
             .where("home = building_id").select("site_id", "sector_id").distinct())
     assert near.count() == matched.count() > 0
+
+
+def test_shared_texts_give_the_scores_of_all_pairs_that_have_any(spark, sf_small):
+    c = places.Catalogue.of(spark, sf_small, indoor=True)
+    scored = c.evidence.select(*PL.PAIR_KEY, *PL.keyword_scores(), *PL.bigram_scores())
+    columns = [*PL.PAIR_KEY, "hits", "exact_num", "exact_ratio", "partial_num", "keywords_hit"]
+    want = scored.where("exact_num > 0 OR partial_num > 0").select(*columns).collect()
+    got = c.matched.withColumn("hits", F.when(F.size("hits") > 0, F.col("hits"))).select(*columns).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want)) and len(want) > 0
+
+
+def test_buildings_are_the_best_ranked_pairs_of_free_cells(spark, sf_small):
+    t, c = Tables(spark, sf_small), places.Catalogue.of(spark, sf_small, indoor=True)
+    scored = c.evidence.select(*PL.PAIR_KEY, *PL.keyword_scores(), *PL.bigram_scores()).collect()
+    flags = {(r.poi_id, r.category_id): r.building_flag for r in c.enriched.collect()}
+    categories = [r.asDict() for r in t.categories.where("kind = 'POI'").collect()]
+    level_3 = {r["category_id"]: r["level_3"] for r in categories}
+    words = {w for r in categories for _, column in PL.KEYWORD_TIERS for w in (r[column] or "").split("|")} - {"", "NA"}
+    own = {}
+    for r in t.pois.collect():
+        own.setdefault(r.poi_id, set()).update({r.name, r.name_2, r.name_3, r.name_4})
+    taken = {(r.site_id, r.sector_id) for df in (c.apartments, c.fallback) for r in df.collect()}
+    taken |= {(r.site_id, r.sector_id) for r in c.cells.collect() if any(w in (r.name or "") for w in words)}
+    best = {}
+    for r in scored:
+        rank = (not own[r.poi_id] & set(r.hits or []), -(r.exact_num or 0), -(r.exact_ratio or 0), -(r.partial_num or 0),
+                -(r.keywords_hit or 0), r.poi_id, r.category_id is None, r.category_id or "")
+        best[r.site_id, r.sector_id] = min(best.get((r.site_id, r.sector_id), (rank, r)), (rank, r), key=lambda x: x[0])
+    want = {(*cell, r.poi_id, r.category_id) for cell, (_, r) in best.items()
+            if cell not in taken and flags[r.poi_id, r.category_id] == 1 and r.exact_num
+            and level_3.get(r.category_id) not in (None, PL.CAR_PARK_LEVEL_3)}
+    assert {tuple(r) for r in places.match_buildings(spark, sf_small).collect()} == want and len(want) > 0
