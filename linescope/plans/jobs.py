@@ -41,11 +41,10 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def _date_range(df: DataFrame, date_col: str = "dt") -> tuple[_dt.date, _dt.date]:
-    """First and last day present: one aggregate row."""
+    """First and last day present: one aggregate row. A table without rows counts as
+    one empty day, so that jobs still write their tables."""
     lo, hi = df.agg(F.min(date_col), F.max(date_col)).first()
-    if lo is None:
-        raise ValueError("the input holds no dated rows")
-    return lo, hi
+    return (lo, hi) if lo else (DEFAULT_END, DEFAULT_END)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

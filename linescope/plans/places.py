@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linescope.operators import places as PL
 from linescope.plans.common import Tables
-from linescope.session import materialize
+from linescope.session import stored
 
 
 def stage(build):
     """A catalogue stage that feeds several others: built on first use, then
-    computed once into the shared checkpoint folder so later stages read it
-    instead of re-deriving it (the stages are dimension-sized). Stages with a
-    single consumer stay lazy and are planned into it."""
+    written once as a table of the shared work folder, so later stages read it
+    instead of re-deriving it and know its size. Stages with a single consumer
+    stay lazy and are planned into it."""
     def compute(self):
-        return materialize(build(self))
+        return stored(build(self), build.__name__.replace("_", "-"))
     compute.__name__ = build.__name__
     compute.__doc__ = build.__doc__
     return functools.cached_property(compute)

@@ -36,7 +36,8 @@ def overlapping_halves(df: DataFrame, overlap: int = 7, date_col: str = "dt") ->
 def replace_day_partitions(spark: SparkSession, base_dir: str, out_dir: str | None = None, ranges=None) -> DataFrame:
     """Write the pings of each range in turn into one day-partitioned table,
     each write replacing only its own days, and return the table read back:
-    the pings of the union of the ranges, each day written exactly once.
+    the pings of the union of the ranges, each day written exactly once and sorted
+    by line, so that one line's pings are found in a small part of a day's files.
     Without ``ranges``, the table's days are written as two overlapping ranges."""
     pings = read_ping_period(spark, base_dir)
     ranges = overlapping_halves(pings) if ranges is None else ranges
@@ -44,5 +45,5 @@ def replace_day_partitions(spark: SparkSession, base_dir: str, out_dir: str | No
         return pings
     path = os.path.join(out_dir or run_dir(spark, "ping_days"), "pings")
     for start, end in ranges:
-        replace_partitions(read_ping_period(spark, base_dir, start, end), path, start, end)
+        replace_partitions(read_ping_period(spark, base_dir, start, end), path, start, end, sort_cols=("subscriber_id",))
     return spark.read.schema(schemas.PINGS).parquet(path).select(*schemas.PINGS.fieldNames())

@@ -10,15 +10,8 @@ from pyspark.sql import functions as F
 from linescope.sources.readers import parse_date_arg
 
 
-def _days(start: _dt.date, end: _dt.date):
-    d = start
-    while d <= end:
-        yield d
-        d += _dt.timedelta(days=1)
-
-
 def replace_partitions(df: DataFrame, path: str, start, end=None, date_col: str = "dt",
-                       extra_partition_cols: tuple[str, ...] = ()) -> None:
+                       extra_partition_cols: tuple[str, ...] = (), sort_cols: tuple[str, ...] = ()) -> None:
     """Write a table partitioned by ``date_col`` (then ``extra_partition_cols``),
     replacing exactly the days ``start..end`` and leaving all other days alone.
 
@@ -26,42 +19,53 @@ def replace_partitions(df: DataFrame, path: str, start, end=None, date_col: str
     rows are replaced by Spark's dynamic partition overwrite; a day of the
     period that now has no rows is overwritten with an empty partition, so a
     rerun after the source lost a day empties it. Writing the same period twice
-    gives the same table.
+    gives the same table. With ``sort_cols`` each day is split into ranges of them
+    and sorted, so that a lookup reads few row groups.
     """
     lo = parse_date_arg(start)
     hi = parse_date_arg(end) if end is not None else lo
     out = df.where(F.col(date_col).between(F.lit(lo), F.lit(hi)))
-    # The rows of each day are counted while they are written.
+    # The days with rows are noted while they are written.
     seen = Observation()
-    counts = [F.count_if(F.col(date_col) == F.lit(day)).alias(day.isoformat()) for day in _days(lo, hi)]
-    (out.observe(seen, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = out.observe(seen, F.collect_set(F.col(date_col).cast("date")).alias("days"))
+    if sort_cols:
+        keys = [date_col, *extra_partition_cols, *sort_cols]
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col, *extra_partition_cols).parquet(path))
     empty = out.where(F.lit(False)).drop(date_col, *extra_partition_cols)
-    for day, rows in seen.get.items():
-        if not rows:
+    written = set(seen.get.get("days") or [])
+    for n in range((hi - lo).days + 1):
+        day = lo + _dt.timedelta(days=n)
+        if day not in written:
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day}")
 
 
 def replace_partition_values(df: DataFrame, path: str, partition_col: str, value=None) -> None:
     """Dynamic overwrite on any partition column: only the values present in
     ``df`` are replaced (used for a month or a window start). With ``value``,
-    that partition is emptied first, so that a rerun without rows leaves none."""
-    if value is not None:
+    that partition is left empty if no row has it. The old partition stays until
+    the new rows are written, so a run that fails loses nothing."""
+    seen = Observation()
+    held = F.count_if(F.col(partition_col) == F.lit(value)) if value is not None else F.count(F.lit(1))
+    (df.observe(seen, held.alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    if value is not None and not seen.get.get("rows"):
         df.where(F.lit(False)).drop(partition_col).write.mode("overwrite").parquet(
             f"{path.rstrip('/')}/{partition_col}={value}")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
 
 
 def write_snapshot(df: DataFrame, path: str | None = None, table: str | None = None,
                    bucket_cols: tuple[str, ...] | None = None, buckets: int = 80) -> None:
-    """Fully refresh a snapshot table. With ``table`` it is saved to the catalog,
-    optionally bucketed (so later joins on the bucket columns skip the
-    shuffle), and its statistics are collected for the optimizer."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Fully refresh a snapshot table. With ``table`` it is saved to the catalog and its
+    statistics are collected for the optimizer. ``bucket_cols`` deal its rows into sorted
+    buckets, one file each; tables with equal buckets join on them without a shuffle."""
     if table is None:
-        writer.save(path)
+        df.write.mode("overwrite").parquet(path)
         return
+    if bucket_cols:
+        df = df.repartition(buckets, *bucket_cols)
+    writer = df.write.mode("overwrite").format("parquet")
     if path is not None:
         writer = writer.option("path", path)
     if bucket_cols:

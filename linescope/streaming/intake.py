@@ -25,6 +25,23 @@ PING_KEY = V.PING_KEY
 LEDGER_KEY = ["payment_id", "subscriber_id", "category_id"]
 
 
+FIRST_PINGS = "subscriber_id long, dt date, second int, site_id string, sector_id string, radio string, first_received_at timestamp_ntz"
+RAW_PINGS = FIRST_PINGS.replace("first_received_at", "received_at")
+TOUCHED = "subscriber_id long, dt date"
+DWELL = f"subscriber_id long, dt date, site_id string, sector_id string, {' long, '.join(band for band, _, _ in V.DAY_BANDS)} long, total_seconds long, is_transit boolean"
+LEDGER = ("payment_id long, dt date, hour int, subscriber_id long, source string, brand string, shop_code string, "
+          "shop_name string, amount long, category_id string, profile_id string")
+
+
+def _kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All stored batches; none if no row has come yet."""
+    schema += ", batch_id long"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     # Brought together by day, so that a day gets few files; very large days are split.
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "dt")
@@ -84,7 +101,7 @@ def ping_stream_dedup(pings: DataFrame, table: str, checkpoint: str, trigger: di
 
 def read_deduplicated_pings(spark: SparkSession, table: str) -> DataFrame:
     """Each stored ping once, with its earliest arrival."""
-    return spark.read.parquet(table).groupBy(*PING_KEY).agg(F.min("first_received_at").alias("first_received_at"))
+    return _kept(spark, table, FIRST_PINGS).groupBy(*PING_KEY).agg(F.min("first_received_at").alias("first_received_at"))
 
 
 # ----------------------------------------------------------------------------------------------
@@ -109,7 +126,7 @@ def stream_dwell_by_band(pings: DataFrame, cells: DataFrame, base: str, checkpoi
         touched = batch.select("subscriber_id", "dt").distinct()
         _write_batch(touched, touched_path, batch_id)
         lo, hi = _day_range(batch)
-        stored = (spark.read.parquet(raw)
+        stored = (_kept(spark, raw, RAW_PINGS)
                   .where((F.col("batch_id") <= batch_id) & F.col("dt").between(F.lit(lo), F.lit(hi)))
                   .join(touched, ["subscriber_id", "dt"], "left_semi"))
         _write_batch(V.dwell_by_band(V.dwell_intervals(stored), cells), dwell_path, batch_id)
@@ -119,9 +136,9 @@ def stream_dwell_by_band(pings: DataFrame, cells: DataFrame, base: str, checkpoi
 
 def read_current_dwell(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the newest batch that touched each (line, day)."""
-    newest = (spark.read.parquet(os.path.join(base, "touched"))
+    newest = (_kept(spark, os.path.join(base, "touched"), TOUCHED)
               .groupBy("subscriber_id", "dt").agg(F.max("batch_id").alias("batch_id")))
-    dwell = spark.read.parquet(os.path.join(base, "dwell"))
+    dwell = _kept(spark, os.path.join(base, "dwell"), DWELL)
     return dwell.join(newest, ["subscriber_id", "dt", "batch_id"], "left_semi").drop("batch_id")
 
 
@@ -142,7 +159,7 @@ def payment_ledger_upsert_stream(payments: DataFrame, subscribers: DataFrame, ca
 
 def read_current_ledger(spark: SparkSession, table: str) -> DataFrame:
     """The newest version of each ledger key."""
-    stored = spark.read.parquet(table)
+    stored = _kept(spark, table, LEDGER)
     cols = [c for c in stored.columns if c != "batch_id"]
     return (stored.groupBy(*LEDGER_KEY)
             .agg(F.max_by(F.struct(*[c for c in cols if c not in LEDGER_KEY]), "batch_id").alias("r"))
