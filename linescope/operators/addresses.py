@@ -347,7 +347,7 @@ def merge_external_resolutions(keys: DataFrame, external: DataFrame) -> DataFram
     'external', 'malformed' or 'unmatched'.
     """
     ext = external.select("address_id", *[F.col(c).cast("string").alias(f"x_{c}") for c in EXTERNAL_PARTS]) \
-        .dropDuplicates(["address_id"])
+        .dropDuplicates(["address_id"]).withColumn("replied", F.lit(True))
     filled = sum((F.when(F.trim(F.coalesce(F.col(f"x_{c}"), F.lit(""))) != "", 1).otherwise(0)
                   for c in EXTERNAL_PARTS), F.lit(0))
     road = F.when(F.length("x_road_code") == 12, F.col("x_road_code"))
@@ -359,7 +359,7 @@ def merge_external_resolutions(keys: DataFrame, external: DataFrame) -> DataFram
     ext_key = key_from_parts(F.col("x_legal_area_code"), road, F.col("x_basement_flag"), F.col("x_number"),
                              F.col("x_sub_number"), block_digits, floor, unit)
     rejected = keys.where(F.col("status") != "matched").join(ext, "address_id", "left")
-    has_ext = F.col("x_legal_area_code").isNotNull() | (filled > 0)
+    has_ext = F.coalesce("replied", F.lit(False))
     malformed = has_ext & (filled < 3)
     second = rejected.select(
         "address_id", "building_id", "floor", "unit",

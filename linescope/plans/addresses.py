@@ -50,5 +50,12 @@ def address_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_pass(Tables(spark, base_dir))
 
 
-def resolution_report_of(keys: DataFrame) -> DataFrame:
-    return AD.resolution_report(keys)
+def merge_external_resolutions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys of all current addresses; those that the registry cannot place get theirs from
+    the replies of an outside address service."""
+    t = Tables(spark, base_dir)
+    return AD.merge_external_resolutions(first_pass(t), t.resolved_parts)
+
+
+def resolution_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AD.resolution_report(merge_external_resolutions(spark, base_dir))

@@ -249,12 +249,11 @@ def place_catalogue_job(spark: SparkSession, base_dir: str, out_dir: str | None
 # Address keys and the customer master
 
 
-def address_key_incremental_job(spark: SparkSession, base_dir: str, key_dir: str | None = None,
-                                external: DataFrame | None = None) -> DataFrame:
+def address_key_incremental_job(spark: SparkSession, base_dir: str, key_dir: str | None = None) -> DataFrame:
     """Key the addresses whose id has no key yet.
 
-    Resolves and keys them, merges a supplied table of externally resolved
-    parts for the rejects (if any), writes accepted and rejected rows to
+    Resolves and keys them, keys the rejects from the replies of an outside
+    address service, writes accepted and rejected rows to
     separate delimited outputs of this run, and appends the accepted keys to
     the key table, which only grows. Returns the key table read back. A second
     run over the same addresses appends nothing.
@@ -263,9 +262,7 @@ def address_key_incremental_job(spark: SparkSession, base_dir: str, key_dir: str
     key_dir = _out(spark, key_dir, "address_keys")
     table = os.path.join(key_dir, "keys")
     keyed = _try_read(spark, table)
-    keys = first_pass(t, keyed)
-    if external is not None:
-        keys = AD.merge_external_resolutions(keys, external)
+    keys = AD.merge_external_resolutions(first_pass(t, keyed), t.resolved_parts)
     run = run_dir(spark, "address_key_run")
     accepted = F.col("status").isin("matched", "external")
     staged = os.path.join(run, "staged")

@@ -54,6 +54,11 @@ def billing_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.billing_contacts(Tables(spark, base_dir).subscribers)
 
 
+def contact_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts per customer, as their lines give them."""
+    return M.contact_columns(M.line_contacts(Tables(spark, base_dir).subscribers))
+
+
 def customer_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.customer_addresses(Tables(spark, base_dir).subscribers)
 

@@ -46,6 +46,10 @@ RELATIONS = _schema(("relation_id", L), ("source", S), ("subscriber_id", L), ("a
 
 ADDRESSES = _schema(("address_id", L), ("customer_id", L), ("base", S), ("detail", S), ("updated_at", TS))
 
+# Parts of addresses as an outside address service reads them; NULL throughout if it could not.
+RESOLVED_PARTS = _schema(("address_id", L), *[(name, S) for name in (
+    "legal_area_code", "road_code", "basement_flag", "number", "sub_number", "block", "floor", "unit")])
+
 CELLS = _schema(("site_id", S), ("sector_id", S), ("label", S), ("radio", S), ("lat", D), ("lon", D),
                 ("block_code", S), ("province", S), ("district_id", S), ("district", S),
                 ("neighbourhood_id", S), ("neighbourhood", S), ("station_ids", ARR), ("building_id", L))
@@ -74,7 +78,7 @@ TABLES = {
     "pings": PINGS, "routes": ROUTES, "payments": PAYMENTS, "home_profiles": HOME_PROFILES,
     "subscribers": SUBSCRIBERS, "anniversaries": ANNIVERSARIES, "addresses": ADDRESSES, "cells": CELLS, "indoor_cells": CELLS,
     "pois": POIS, "access_points": ACCESS_POINTS, "categories": CATEGORIES, "buildings": BUILDINGS,
-    "accounts": ACCOUNTS, "relations": RELATIONS,
+    "accounts": ACCOUNTS, "relations": RELATIONS, "resolved_parts": RESOLVED_PARTS,
 }
 
 
