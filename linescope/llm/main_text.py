@@ -9,7 +9,8 @@ do the places between core texts. Elements that name themselves as something els
 (menus, adverts, comments) do not belong to it, unless they hold most of the text.
 
 Defined results: a null or empty page, and one without text, gives an empty text;
-repeated rows get equal results; unclosed and misnested tags are tolerated.
+repeated rows get equal results; unclosed and misnested tags are tolerated, in time that
+grows with the length of the page.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ from pyspark.sql import functions as F
 
 from linescope.llm.frames import utf8
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Quotes only count after an equals sign. A tag that is never closed ends with the page, so
+# no part of a page is scanned twice.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+                 r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
 MARKS = re.compile(r"[.,;:!?…。、，！？]")
@@ -33,7 +37,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var".split())
 # Never shown, or shown as something other than text.
-RAW = set("script style noscript template textarea title iframe svg math head select option button".split())
+RAW = set("script style noscript template textarea title iframe svg math head select datalist option button".split())
+# Of these, the ones that take the rest of the page if they are never closed.
+ENDLESS = set("script style textarea title iframe".split())
+# Where such an element ends besides its end tag.
+ALSO_ENDS = {"head": r"|(?=<body\b)", "option": r"|(?=</?(?:option|optgroup|select|datalist)\b)"}
 ASIDE = set("nav footer aside form menu dialog fieldset".split())
 # Words in class, id or role that say an element is not the article.
 OTHER = set("ad ads advert advertisement advertising banner sponsor sponsored promo promotion sidebar aside menu nav "
@@ -59,6 +67,7 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
     named: set[int] = set()  # elements that name themselves as something else
     # Open block elements: tag, number, whether skipped.
     opened: list[tuple[str, int, bool]] = []
+    unclosed: set[str] = set()
     count = at = 0
 
     def close_block() -> None:
@@ -87,8 +96,11 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], tuple[str, ...], str]]
                     pass
             continue
         if tag in RAW and not found[3].endswith("/"):
-            end = re.compile(rf"</{tag}\b[^>]*>" + (r"|(?=<body\b)" if tag == "head" else ""), re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = None if tag in unclosed else re.compile(rf"</{tag}\b[^>]*+>{ALSO_ENDS.get(tag, '')}", re.I).search(page, at)
+            if end or tag in ENDLESS:
+                at = end.end() if end else len(page)
+            else:
+                unclosed.add(tag)
             continue
         if tag in VOID:
             continue
@@ -138,10 +150,13 @@ def main_text(page: str, threshold: float = 0.5) -> str:
         weights = [(w, ratios[j][k]) for w, j in near if 0 <= j < len(ratios)]
         return sum(w * v for w, v in weights) / sum(w for w, _ in weights)
 
+    # A page that marks its article is only searched there.
+    marked = {path for _, path, _ in blocks if {"article", "main"} & set(path)} or set(size)
     by_path = defaultdict(list)
-    fused = [smooth(i, 0) * smooth(i, 1) for i in range(len(blocks))]
-    for (_, path, _), value in zip(blocks, fused):
-        by_path[path].append(value)
+    for i, (_, path, _) in enumerate(blocks):
+        if path in marked:
+            by_path[path].append(smooth(i, 0) * smooth(i, 1))
+    fused = [value for values in by_path.values() for value in values]
     least = threshold * sum(fused) / len(fused)
     core = {p for p, values in by_path.items() if sum(values) / len(values) >= least}
     # The innermost element with most of the core's text.

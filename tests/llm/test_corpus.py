@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zipfile
 import zlib
 from collections import Counter
@@ -336,6 +337,25 @@ def test_wrappers_named_after_what_is_beside_the_article(wrapper):
                    "Number 2 of the long paragraphs, with commas, and with much to say."
 
 
+def test_misshapen_tags_lose_no_paragraph():
+    """Made-up pages: a lone quote in an attribute, options without end tags, links beside a short article."""
+    text = main_text.main_text(f"<body><p title=don't>{LINE[3:] % 1}{LINE % 2}<p title=it's>{LINE[3:] % 3}</body>")
+    assert [text.count(f"Number {i} ") for i in (1, 2, 3)] == [1] * 3
+    page = "<body><datalist><option value=a><option value=b></datalist><select><option>No</select>%s</body>" % (LINE % 1 + LINE % 2)
+    text = main_text.main_text(page)
+    assert text.count("Number") == 2 and "No " not in text.replace("Number", "")
+    links = "".join(f"<li><a href=/{i}>A headline, long enough to look like text, no. {i}.</a></li>" for i in range(60))
+    text = main_text.main_text(f"<body><article><h1>Title</h1><p>A short article, of one paragraph.</p></article><ul>{links}</ul></body>")
+    assert text == "Title A short article, of one paragraph."
+
+
+@pytest.mark.parametrize("part", ['<a title="x>', "<a b='\">", '<a<b ', '<a b=">"', "<!a ", "<button>x", "<p title=don't>x", '="<a'])
+def test_misshapen_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    main_text.main_text("<p>Text." + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
+
+
 def test_odd_pages(spark):
     pages = ["", None, "no tags, only text.", "<p", "<!-- open", "<script>x", "</p></p>", "<p>a<p>b", "<b><i>" * 2000 + "deep"]
     df = spark.createDataFrame([(i, None, p, "x") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
