@@ -1,15 +1,14 @@
 """Language-model scores from Brown classes.
 
-Words are assigned to classes by exchange clustering: one after the other, each moves
-to the class that raises the likelihood of the corpus's class pairs most. The most
-common words move alone. All others move together with the words that end like them,
-so every word has a class and the clustering's size does not grow with the corpus. A
-word's probability is that of its class after the class before, times that of the word
-in its class.
+Every word of the training texts is assigned to a class by exchange: it moves to the
+class that raises the likelihood of the corpus's class pairs most. The most common words
+move one after the other, over several rounds. Then each other word's neighbours are
+counted by class in Spark, and it moves to the class that suits them best. Only tables of
+classes, and of a bounded number of common words, are held on the driver or in tasks.
 
-Counts cover all words of all training texts. A class keeps the share of its words seen
-once for words never seen. The word counts are a distributed table; common words are
-looked up in the tasks, the others are joined.
+A word's probability is that of its class after the class before, times that of the word
+in its class. Counts cover all words of all training texts. Each class keeps the share of
+its words seen once for words never seen.
 
 Defined results: null and empty texts consist of the end token alone; repeated rows get
 equal results; ids are only passed through. Without training texts all words are
@@ -24,27 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linescope.llm.frames import stored, utf8
 
 END = b""
-
-
-class Units(dict):
-    """The clustering unit of each word: its own for common words, else that of its ending."""
-
-    def __init__(self, common: list[bytes], endings: int):
-        super().__init__({w: endings + i for i, w in enumerate(common)})
-        self.endings = endings
-
-    def __missing__(self, word: bytes) -> int:
-        return xxhash.xxh32_intdigest(word[-3:]) % self.endings
-
-    def __reduce__(self):
-        return Units, (list(self), self.endings)
+WORDS = "word binary, n long, held int"
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -66,15 +51,16 @@ def count_words(texts: DataFrame, room: int = 300_000) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one; texts start after an end token."""
-    size = units.endings + len(units)
+def count_pairs(texts: DataFrame, units: dict[bytes, int]) -> np.ndarray:
+    """How often each unit follows each other one; texts start after an end token. All
+    words without a unit of their own share the last one."""
+    rest, size = len(units), len(units) + 1
 
     def count(batches):
         held = np.zeros(size * size, np.int32)
         for batch in batches:
             for text in batch["text"]:
-                ids = np.fromiter(map(units.__getitem__, [END, *tokens(text)]), np.int64)
+                ids = np.array([units.get(w, rest) for w in [END, *tokens(text)]])
                 pairs, n = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
                 held[pairs] += n.astype(np.int32)
         at = np.flatnonzero(held)
@@ -133,92 +119,177 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.ndarray:
     return member
 
 
+def classify_others(texts: DataFrame, common: dict[bytes, int], table: np.ndarray) -> DataFrame:
+    """(word, n, held): the class of every word that is not common, from the classes of
+    the common words beside it.
+
+    ``common`` holds classes, ``table`` counts their pairs. A word is rare beside a class, so
+    what it adds to the likelihood in a class is the sum of its neighbours' log shares."""
+    classes = len(table)
+    table = table + 1 / classes
+    ahead = np.log(table / table.sum(1, keepdims=True))  # [class, class that follows]
+    behind = np.log(table / table.sum(0))                # [class that precedes, class]
+    none = np.zeros((1, classes))
+    ahead, behind = np.concatenate([ahead.T, none]), np.concatenate([behind, none])
+    most = 1e-9 * np.log(table.sum(1))                   # decides for words without known neighbours
+
+    def around(batches):
+        for batch in batches:
+            words, codes = [], []
+            for text in batch["text"]:
+                own = [END, *tokens(text)]
+                held = np.array([common.get(w, classes) for w in own])
+                at = np.flatnonzero(held == classes)
+                words += [own[i] for i in at]
+                codes.append(held[at - 1] * (classes + 1) + held[at + 1])
+            yield pd.DataFrame({"word": words, "around": np.concatenate(codes)})
+
+    def assign(batches):
+        for batch in batches:
+            sizes = batch["around"].map(len).to_numpy()
+            codes, times = (np.concatenate(batch[c].to_list()) for c in ("around", "times"))
+            gains = (behind[codes // (classes + 1)] + ahead[codes % (classes + 1)]) * times[:, None]
+            starts = np.cumsum(sizes) - sizes
+            yield pd.DataFrame({"word": batch["word"], "n": np.add.reduceat(times, starts),
+                                "held": (np.add.reduceat(gains, starts) + most).argmax(1)})
+
+    rows = texts.select("text").mapInPandas(around, "word binary, around int").groupBy("word", "around").agg(F.count("*").alias("times"))
+    rows = rows.groupBy("word").agg(F.collect_list(F.struct("around", "times")).alias("at"))  # a class pair each at most
+    return rows.select("word", "at.around", "at.times").mapInPandas(assign, WORDS)
+
+
 @dataclass
-class ClassModel:
-    """What tasks need to score texts; the full word counts stay in ``words``."""
-
-    units: Units
-    member: np.ndarray          # class of each unit
-    follow: np.ndarray          # log10 probability of a class after a class
-    known: np.ndarray           # log10 of the factor of a word's count, by class
-    unknown: np.ndarray         # log10 probability of an unseen word, by class
-    counts: dict[bytes, int]    # of the words that tasks look up
+class WordClasses:
+    """What tasks need to know of the words; all of them are in the stored table ``words``."""
+
+    common: dict[bytes, tuple[int, int]]  # count and class of the words that tasks look up
+    sizes: np.ndarray                     # tokens by class
+    once: np.ndarray                      # words seen once by class
     total: int
     distinct: int
 
+    @property
+    def unseen(self) -> np.ndarray:
+        """The share of each class that is left for words never seen."""
+        return (self.once + 1) / (self.sizes + 2)
 
-def learn(texts: DataFrame, common: int = 1536, endings: int = 512, classes: int = 64,
-          looked_up: int = 60_000) -> tuple[ClassModel, DataFrame]:
-    """Learn from all rows of ``texts(text)``; returns the model and the stored word counts."""
-    words = stored(count_words(texts), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = [(bytes(r.word), r.n) for r in words.orderBy(F.desc("n"), "word").limit(looked_up).collect()]
-    units = Units([w for w, _ in top[:common]], endings)
-    pairs = count_pairs(texts, units)
-    member = exchange(pairs, classes)
+    @property
+    def known(self) -> np.ndarray:
+        """By class, log10 of the factor of a word's count."""
+        return np.log10((1 - self.unseen) / np.maximum(self.sizes, 1))
 
-    def by_class(batches):
-        for batch in batches:
-            held = member[np.fromiter(map(units.__getitem__, map(bytes, batch["word"])), np.int64, len(batch))]
-            yield batch.assign(held=held)[["held", "n"]]
+
+def learn(texts: DataFrame, common: int = 1536, classes: int = 64, looked_up: int = 60_000) -> tuple[WordClasses, DataFrame]:
+    """Classes of all words of ``texts(text)``; returns them with the stored table (word, n, held)."""
+    counts = stored(count_words(texts), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(common).collect()}
+    pairs = count_pairs(texts, {w: i for i, w in enumerate(top)})
+    member = exchange(pairs, classes)[:-1]
+    onto = np.eye(classes)[member]
+    held = {w: int(m) for w, m in zip(top, member)}
+    others = classify_others(texts, held, onto.T @ pairs[:-1, :-1] @ onto)
+    own = texts.sparkSession.createDataFrame([(w, n, held[w]) for w, n in top.items()], WORDS)
+    words = stored(own.unionByName(others), "word-classes")
 
     sizes, once = np.zeros(classes), np.zeros(classes)
-    for row in (words.mapInPandas(by_class, "held long, n long").groupBy("held")
-                .agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).collect()):
+    for row in words.groupBy("held").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).collect():
         sizes[row.held], once[row.held] = row.n, row.once
-    unseen = (once + 1) / (sizes + 2)
-    onto = np.eye(classes)[member]
-    table = onto.T @ pairs @ onto
-    overall = (table.sum(0) + 1) / (table.sum() + classes)
-    follow = (table + classes * overall) / (table.sum(1, keepdims=True) + classes)
-    model = ClassModel(units, member, np.log10(follow), np.log10((1 - unseen) / np.maximum(sizes, 1)), np.log10(unseen),
-                       dict(top), total, distinct)
-    return model, words
+    known = {bytes(r.word): (r.n, r.held) for r in words.orderBy(F.desc("n"), "word").limit(looked_up).collect()}
+    return WordClasses(known, sizes, once, total, distinct), words
 
 
-def score(docs: DataFrame, model: ClassModel, words: DataFrame, held_out, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each
-    row; scores are log10 probabilities of whole texts."""
-    share = math.log10(model.total + model.distinct + 1)
+def class_sequences(docs: DataFrame, model: WordClasses, words: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+                    ) -> DataFrame:
+    """(doc_id, sequence, n_tokens, n_known, base_score, inside) of each row, stored: the class
+    of each token, the number of classes for unseen words, and the log10 probabilities of the
+    words by their counts and inside of their classes. Words that tasks do not look up are joined."""
+    share, unseen, inside = math.log10(model.total + model.distinct + 1), len(model.sizes), model.known
 
-    def partial(batches):
+    def look_up(batches):
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
-                own = tokens(text)
-                held = model.member[np.fromiter(map(model.units.__getitem__, own), np.int64, len(own))]
-                ends = model.member[model.units[END]]
-                moves = float(model.follow[np.concatenate([[ends], held[:-1]]), held].sum())
-                counts = np.fromiter((model.counts.get(w, 0) for w in own), np.int64, len(own))
+                own, rare = tokens(text), {}
+                # Words to be joined are numbered from -1 down.
+                found = [model.common.get(w) or (0, -1 - rare.setdefault(w, len(rare))) for w in own]
+                counts, held = np.array(found).T
+                rows.append((held.astype("<i4").tobytes(), counts.astype("<i8").tobytes(), list(rare)))
+            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(rows, columns=["held", "counts", "rare"])], axis=1)
+
+    def complete(batches):
+        for batch in batches:
+            rows = []
+            for held, counts, places, ns, classes in zip(*[batch.pop(c) for c in ("held", "counts", "places", "ns", "classes")]):
+                held, counts = np.frombuffer(held, "<i4").copy(), np.frombuffer(counts, "<i8").copy()
+                if places is not None:
+                    to_join = held < 0
+                    size = -int(held.min(initial=0))
+                    n, own = np.zeros(size, np.int64), np.full(size, unseen)
+                    n[places], own[places] = ns, classes
+                    counts[to_join], held[to_join] = n[-1 - held[to_join]], own[-1 - held[to_join]]
+                held[held < 0] = unseen
                 seen = counts > 0
-                logs = np.log10(counts[seen])
-                rare = Counter(own[i] for i in np.flatnonzero(~seen))
-                rows.append((len(own), int(seen.sum()), float(np.log10(counts[seen] + 1).sum()) - len(own) * share,
-                             moves + float(logs.sum() + model.known[held[seen]].sum()), list(rare), list(rare.values()),
-                             [int(model.member[model.units[w]]) for w in rare]))
-            found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rare", "times", "classes"])
+                rows.append((held.astype(np.uint8).tobytes(), len(held), int(seen.sum()),
+                             float(np.log10(counts + 1).sum()) - len(held) * share,
+                             float((np.log10(counts[seen]) + inside[held[seen]]).sum())))
+            found = pd.DataFrame(rows, columns=["sequence", "n_tokens", "n_known", "base_score", "inside"])
             yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), utf8(docs, text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = stored(texts.mapInPandas(
-        partial, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>, "
-                 "times array<long>, classes array<long>").withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare = rows.select("row", F.explode(F.arrays_zip("rare", "times", "classes")).alias("w")).select(
-        "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"), F.col("w.classes").alias("held"))
-
-    def of_class(values: np.ndarray) -> Column:
-        return F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("held").cast("int") + 1)
-
-    n = F.col("n")
-    rest = rare.join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce(n, F.lit(0)) + 1)).alias("more_base"),
-        F.sum(F.col("times") * F.when(n > 0, F.log10(n) + of_class(model.known)).otherwise(of_class(model.unknown))).alias("more"))
-    zero = F.lit(0)
-    return rows.drop("rare", "times", "classes").join(rest, "row", "left").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("more", zero)).alias("score"))
+    rows = texts.mapInPandas(look_up, f"doc_id {kind}, held binary, counts binary, rare array<binary>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "looked-up-words")
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word")
+    rare = rare.groupBy("row").agg(F.collect_list(F.struct("place", "n", "held")).alias("w"))
+    rare = rare.select("row", F.col("w.place").alias("places"), F.col("w.n").alias("ns"), F.col("w.held").alias("classes"))
+    joined = rows.drop("rare").join(rare, "row", "left").drop("row")
+    return stored(joined.mapInPandas(complete, f"doc_id {kind}, sequence binary, n_tokens long, n_known long, base_score double, "
+                                               "inside double"), "class-sequences")
+
+
+def transitions(sequences: DataFrame, classes: int, end: int) -> np.ndarray:
+    """The probability of each class after each class, by row; texts start after ``end``."""
+    def count(batches):
+        table = np.zeros((classes + 1) ** 2, np.int64)
+        for batch in batches:
+            for sequence in batch["sequence"]:
+                held = np.frombuffer(bytes([end]) + sequence, np.uint8).astype(np.int64)
+                table += np.bincount(held[:-1] * (classes + 1) + held[1:], minlength=len(table))
+        yield pd.DataFrame({"pair": np.arange(len(table)), "n": table})
+
+    table = np.zeros((classes + 1) ** 2)
+    for row in sequences.select("sequence").mapInPandas(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[row.pair] = row.n
+    table = table.reshape(classes + 1, -1)[:-1, :-1]
+    overall = (table.sum(0) + 1) / (table.sum() + classes)
+    return (table + classes * overall) / (table.sum(1, keepdims=True) + classes)
+
+
+def score(sequences: DataFrame, model: WordClasses, follow: np.ndarray, held_out) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each
+    row; scores are log10 probabilities of whole texts."""
+    # An unseen word may be of any class. What follows it is taken from the class with most words seen once.
+    usual = int(model.once.argmax())
+    table = np.concatenate([follow, follow[usual:usual + 1]])
+    table = np.log10(np.concatenate([table, table @ model.unseen[:, None]], 1))
+    end = model.common.get(END, (0, len(follow)))[1]
+
+    @F.pandas_udf("double")
+    def moves(texts: pd.Series) -> pd.Series:
+        return pd.Series([float(table[np.frombuffer(bytes([end]) + t[:-1], np.uint8), np.frombuffer(t, np.uint8)].sum())
+                          for t in texts], dtype="float64")
+
+    return sequences.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                            F.lit(model.total).cast("long").alias("train_tokens"), "base_score",
+                            (F.col("inside") + moves("sequence")).alias("score"))
+
+
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", **sizes) -> DataFrame:
+    """Scores of all rows under a model of those whose id is not ``held_out``."""
+    training = docs.filter(~held_out(F.col(id_col))).select(utf8(docs, text_col).alias("text"))
+    model, words = learn(training, **sizes)
+    sequences = class_sequences(docs, model, words, id_col, text_col)
+    end = model.common.get(END, (0, 0))[1]
+    follow = transitions(sequences.filter(~held_out(F.col("doc_id"))), len(model.sizes), end)
+    return score(sequences, model, follow, held_out)

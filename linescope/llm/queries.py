@@ -81,10 +81,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a class model and under word counts,
     both learned from the documents outside of a held-out seventh."""
-    docs, held_out = read(spark, folder, "documents"), one_in(7, 2)
-    training = docs.filter(~held_out(F.col("doc_id"))).select(utf8(docs, "text").alias("text"))
-    model, words = class_model.learn(training)
-    return class_model.score(docs, model, words, held_out)
+    return class_model.score_texts(read(spark, folder, "documents"), one_in(7, 2))
 
 
 def filled_middles(spark: SparkSession, folder: str) -> DataFrame:

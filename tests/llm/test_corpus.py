@@ -433,29 +433,69 @@ def test_exchange_separates_alternating_words():
     assert len(set(member[:10])) == len(set(member[10:])) == 1 and member[0] != member[10]
 
 
+def test_every_word_moves_to_the_class_of_its_neighbours(spark):
+    """Made-up texts alternate between two kinds of common words. Rare words must join the
+    kind in whose place they stand, as trying both classes by brute force shows."""
+    rng = random.Random(4)
+    kinds = [[f"a{i}" for i in range(4)], [f"b{i}" for i in range(4)]]
+    texts = []
+    for n in range(200):
+        words = [rng.choice(kinds[i % 2]) for i in range(20)]
+        words[2 * (n % 5) + 1 + n % 2] = f"rare{n}"
+        texts.append((" ".join(words).encode(),))
+    model, table = class_model.learn(spark.createDataFrame(texts, "text binary"), common=9, classes=3, looked_up=20)
+    held = {bytes(r.word).decode(): r.held for r in table.collect()}
+    assert len(held) == 9 + 200 and model.distinct == 209
+
+    def likelihood(classes):
+        pairs = Counter((classes[a], classes[b]) for t, in texts for a, b in zip(["", *t.decode().split()], [*t.decode().split(), ""]))
+        left, right = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            left[a] += n
+            right[b] += n
+        return sum(n * math.log(n) for n in pairs.values()) - sum(n * math.log(n) for part in (left, right) for n in part.values())
+
+    for word in [f"rare{n}" for n in range(0, 200, 17)]:
+        best = max(range(3), key=lambda c: likelihood({**held, word: c}))
+        assert held[word] == best == held["b0" if int(word[4:]) % 2 == 0 else "a0"]
+
+
 def test_class_model(docs, rows, nothing):
-    held_out = one_in(7, 2)
-    training = docs.filter(~held_out(F.col("doc_id"))).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    model, counts = class_model.learn(training, common=20, endings=8, classes=4, looked_up=50)
-    got = class_model.score(docs, model, counts, held_out).collect()
+    held_out, sizes = one_in(7, 2), dict(common=20, classes=4, looked_up=50)
 
     def tokens(text):
         return text.encode().lower().split() + [b""]
 
-    known = Counter(w for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2 for w in tokens(t))
+    training = [tokens(t) for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    known = Counter(w for t in training for w in t)
     total, distinct = known.total(), len(known)
-    expected = Counter((i, len(tokens(t)), sum(known[w] > 0 for w in tokens(t)), total, round(
-        sum(math.log10((known[w] + 1) / (total + distinct + 1)) for w in tokens(t)), 6)) for i, t in rows)
-    assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == expected
-    assert all(r.score < 0 for r in got)
-    # After any class, the probabilities of all words and of unseen words sum to one.
-    held = {w: model.member[model.units[w]] for w in known}
-    mass = 10 ** model.unknown
-    for w, n in known.items():
-        mass[held[w]] += n * 10 ** model.known[held[w]]
-    used = sorted(set(held.values()))
-    assert mass[used] == pytest.approx(np.ones(len(used)))
-    assert (10 ** model.follow).sum(1) == pytest.approx(np.ones(4))
-    empty, none = class_model.learn(training.limit(0), common=20, endings=8, classes=4)
-    assert class_model.score(docs, empty, none, held_out).count() == docs.count()
-    assert not class_model.score(nothing, model, counts, held_out).count()
+    train = docs.filter(~held_out(F.col("doc_id"))).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    model, table = class_model.learn(train, **sizes)
+    held = {bytes(r.word): (r.n, r.held) for r in table.collect()}
+    assert {w: n for w, (n, _) in held.items()} == known
+    # A plain version of the model from the learned classes.
+    end, usual = held[b""][1], int(model.once.argmax())
+    pairs = np.zeros((4, 4))
+    for t in training:
+        for a, b in zip([b"", *t], t):
+            pairs[held[a][1], held[b][1]] += 1
+    overall = (pairs.sum(0) + 1) / (pairs.sum() + 4)
+    follow = (pairs + 4 * overall) / (pairs.sum(1, keepdims=True) + 4)
+    assert follow.sum(1) == pytest.approx(np.ones(4))
+    size = np.bincount([c for _, c in held.values()], [n for n, _ in held.values()], 4)
+    once = np.bincount([c for n, c in held.values() if n == 1], minlength=4)
+    unseen = (once + 1) / (size + 2)
+    expected = {}
+    for i, text in rows:
+        state, value = end, 0.0
+        for w in tokens(text):
+            n, c = held.get(w, (0, usual))
+            value += math.log10(follow[state, c] * (1 - unseen[c]) * n / size[c] if n else follow[state] @ unseen)
+            state = c
+        base = sum(math.log10((known[w] + 1) / (total + distinct + 1)) for w in tokens(text))
+        expected[i] = (len(tokens(text)), sum(known[w] > 0 for w in tokens(text)), total, pytest.approx(base), pytest.approx(value))
+    got = class_model.score_texts(docs, held_out, **sizes).collect()
+    assert len(got) == len(rows)
+    assert all((r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) == expected[r.doc_id] for r in got)
+    assert class_model.score_texts(docs, lambda key: F.lit(True), **sizes).count() == docs.count()
+    assert not class_model.score_texts(nothing, held_out, **sizes).count()
