@@ -36,19 +36,25 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def count_words(texts: DataFrame, room: int = 300_000) -> DataFrame:
-    """(word, n) over all texts. Tasks count first and emit when ``room`` words are held."""
+def common_words(texts: DataFrame, size: int, room: int = 300_000) -> list[bytes]:
+    """The end token and the words with most tokens. Tasks count, and emit when ``room``
+    words are held; words met once by then are left out, since no common word is that rare."""
     def count(batches):
         held = Counter()
         for batch in batches:
             for text in batch["text"]:
                 held.update(tokens(text))
                 if len(held) > room:
-                    yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+                    yield repeated(held)
                     held = Counter()
-        yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+        yield repeated(held)
 
-    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def repeated(held: Counter) -> pd.DataFrame:
+        rows = [(w, n) for w, n in held.items() if n > 1 and w != END]
+        return pd.DataFrame(rows, columns=["word", "n"])
+
+    rows = texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [END, *[bytes(r.word) for r in rows.orderBy(F.desc("n"), "word").limit(size - 1).collect()]]
 
 
 def count_pairs(texts: DataFrame, units: dict[bytes, int]) -> np.ndarray:
@@ -153,7 +159,9 @@ def classify_others(texts: DataFrame, common: dict[bytes, int], table: np.ndarra
             yield pd.DataFrame({"word": batch["word"], "n": np.add.reduceat(times, starts),
                                 "held": (np.add.reduceat(gains, starts) + most).argmax(1)})
 
-    rows = texts.select("text").mapInPandas(around, "word binary, around int").groupBy("word", "around").agg(F.count("*").alias("times"))
+    # No word is common here, so all of a word's rows can meet at once; both steps need one shuffle.
+    rows = texts.select("text").mapInPandas(around, "word binary, around int").repartition("word")
+    rows = rows.groupBy("word", "around").agg(F.count("*").alias("times"))
     rows = rows.groupBy("word").agg(F.collect_list(F.struct("around", "times")).alias("at"))  # a class pair each at most
     return rows.select("word", "at.around", "at.times").mapInPandas(assign, WORDS)
 
@@ -162,9 +170,10 @@ def classify_others(texts: DataFrame, common: dict[bytes, int], table: np.ndarra
 class WordClasses:
     """What tasks need to know of the words; all of them are in the stored table ``words``."""
 
-    common: dict[bytes, tuple[int, int]]  # count and class of the words that tasks look up
-    sizes: np.ndarray                     # tokens by class
-    once: np.ndarray                      # words seen once by class
+    common: dict[bytes, int]  # count * 256 + class of the words that tasks look up
+    end: int                  # class of the end token
+    sizes: np.ndarray         # tokens by class
+    once: np.ndarray          # words seen once by class
     total: int
     distinct: int
 
@@ -179,24 +188,23 @@ class WordClasses:
         return np.log10((1 - self.unseen) / np.maximum(self.sizes, 1))
 
 
-def learn(texts: DataFrame, common: int = 1536, classes: int = 64, looked_up: int = 60_000) -> tuple[WordClasses, DataFrame]:
+def learn(texts: DataFrame, common: int = 1536, classes: int = 64, looked_up: int = 150_000) -> tuple[WordClasses, DataFrame]:
     """Classes of all words of ``texts(text)``; returns them with the stored table (word, n, held)."""
-    counts = stored(count_words(texts), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(common).collect()}
+    top = common_words(texts, common)
     pairs = count_pairs(texts, {w: i for i, w in enumerate(top)})
     member = exchange(pairs, classes)[:-1]
     onto = np.eye(classes)[member]
     held = {w: int(m) for w, m in zip(top, member)}
     others = classify_others(texts, held, onto.T @ pairs[:-1, :-1] @ onto)
-    own = texts.sparkSession.createDataFrame([(w, n, held[w]) for w, n in top.items()], WORDS)
-    words = stored(own.unionByName(others), "word-classes")
+    own = [(w, int(n), held[w]) for w, n in zip(top, pairs.sum(0)) if n]
+    words = stored(texts.sparkSession.createDataFrame(own, WORDS).unionByName(others), "word-classes")
 
-    sizes, once = np.zeros(classes), np.zeros(classes)
-    for row in words.groupBy("held").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).collect():
-        sizes[row.held], once[row.held] = row.n, row.once
-    known = {bytes(r.word): (r.n, r.held) for r in words.orderBy(F.desc("n"), "word").limit(looked_up).collect()}
-    return WordClasses(known, sizes, once, total, distinct), words
+    sizes, once, distinct = (np.zeros(classes, np.int64) for _ in range(3))
+    for row in words.groupBy("held").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"),
+                                         F.count("*").alias("words")).collect():
+        sizes[row.held], once[row.held], distinct[row.held] = row.n, row.once, row.words
+    known = {bytes(r.word): r.n << 8 | r.held for r in words.orderBy(F.desc("n"), "word").limit(looked_up).collect()}
+    return WordClasses(known, held[END], sizes, once, int(sizes.sum()), int(distinct.sum())), words
 
 
 def class_sequences(docs: DataFrame, model: WordClasses, words: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -206,46 +214,55 @@ def class_sequences(docs: DataFrame, model: WordClasses, words: DataFrame, id_co
     words by their counts and inside of their classes. Words that tasks do not look up are joined."""
     share, unseen, inside = math.log10(model.total + model.distinct + 1), len(model.sizes), model.known
 
+    def sums(counts: np.ndarray, held: np.ndarray) -> tuple[float, float]:
+        """Log probabilities of seen words by their counts alone, and inside of their classes."""
+        return float(np.log10(counts + 1).sum()), float((np.log10(counts) + inside[held]).sum())
+
     def look_up(batches):
         for batch in batches:
             rows = []
             for text in batch.pop("text"):
                 own, rare = tokens(text), {}
                 # Words to be joined are numbered from -1 down.
-                found = [model.common.get(w) or (0, -1 - rare.setdefault(w, len(rare))) for w in own]
-                counts, held = np.array(found).T
-                rows.append((held.astype("<i4").tobytes(), counts.astype("<i8").tobytes(), list(rare)))
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(rows, columns=["held", "counts", "rare"])], axis=1)
+                found = np.array([model.common.get(w) or -1 - rare.setdefault(w, len(rare)) for w in own])
+                seen = found[found >= 0]
+                held = np.where(found < 0, found, found & 255).astype("<i4")
+                base, within = sums(seen >> 8, seen & 255)
+                rows.append((held.tobytes(), len(own), len(seen), base - len(own) * share, within, list(rare)))
+            found = pd.DataFrame(rows, columns=["held", "n_tokens", "n_known", "base_score", "inside", "rare"])
+            yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
     def complete(batches):
         for batch in batches:
             rows = []
-            for held, counts, places, ns, classes in zip(*[batch.pop(c) for c in ("held", "counts", "places", "ns", "classes")]):
-                held, counts = np.frombuffer(held, "<i4").copy(), np.frombuffer(counts, "<i8").copy()
-                if places is not None:
-                    to_join = held < 0
-                    size = -int(held.min(initial=0))
-                    n, own = np.zeros(size, np.int64), np.full(size, unseen)
-                    n[places], own[places] = ns, classes
-                    counts[to_join], held[to_join] = n[-1 - held[to_join]], own[-1 - held[to_join]]
-                held[held < 0] = unseen
-                seen = counts > 0
-                rows.append((held.astype(np.uint8).tobytes(), len(held), int(seen.sum()),
-                             float(np.log10(counts + 1).sum()) - len(held) * share,
-                             float((np.log10(counts[seen]) + inside[held[seen]]).sum())))
-            found = pd.DataFrame(rows, columns=["sequence", "n_tokens", "n_known", "base_score", "inside"])
+            columns = [batch.pop(c) for c in ("held", "n_known", "base_score", "inside", "places", "joined")]
+            for held, n_known, base, within, places, joined in zip(*columns):
+                held = np.frombuffer(held, "<i4")
+                rare = held < 0
+                at = -1 - held[rare]
+                n, own = np.zeros(len(at), np.int64), np.full(len(at), unseen)
+                if joined is not None:
+                    table = np.zeros(int(at.max()) + 1, np.int64)
+                    table[places] = joined
+                    n, own = table[at] >> 8, np.where(table[at] > 0, table[at] & 255, unseen)
+                sequence = held.copy()
+                sequence[rare] = own
+                more = sums(n[n > 0], own[n > 0])
+                rows.append((sequence.astype(np.uint8).tobytes(), n_known + int((n > 0).sum()), base + more[0], within + more[1]))
+            found = pd.DataFrame(rows, columns=["sequence", "n_known", "base_score", "inside"])
             yield pd.concat([batch.reset_index(drop=True), found], axis=1)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), utf8(docs, text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = texts.mapInPandas(look_up, f"doc_id {kind}, held binary, counts binary, rare array<binary>")
+    measures = "n_known long, base_score double, inside double"
+    rows = texts.mapInPandas(look_up, f"doc_id {kind}, held binary, n_tokens long, {measures}, rare array<binary>")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "looked-up-words")
     rare = rows.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word")
-    rare = rare.groupBy("row").agg(F.collect_list(F.struct("place", "n", "held")).alias("w"))
-    rare = rare.select("row", F.col("w.place").alias("places"), F.col("w.n").alias("ns"), F.col("w.held").alias("classes"))
+    code = (F.shiftleft("n", 8) + F.col("held")).alias("code")
+    rare = rare.select("row", F.struct("place", code).alias("w")).groupBy("row").agg(F.collect_list("w").alias("w"))
+    rare = rare.select("row", F.col("w.place").alias("places"), F.col("w.code").alias("joined"))
     joined = rows.drop("rare").join(rare, "row", "left").drop("row")
-    return stored(joined.mapInPandas(complete, f"doc_id {kind}, sequence binary, n_tokens long, n_known long, base_score double, "
-                                               "inside double"), "class-sequences")
+    return stored(joined.mapInPandas(complete, f"doc_id {kind}, n_tokens long, sequence binary, {measures}"), "class-sequences")
 
 
 def transitions(sequences: DataFrame, classes: int, end: int) -> np.ndarray:
@@ -273,11 +290,9 @@ def score(sequences: DataFrame, model: WordClasses, follow: np.ndarray, held_out
     usual = int(model.once.argmax())
     table = np.concatenate([follow, follow[usual:usual + 1]])
     table = np.log10(np.concatenate([table, table @ model.unseen[:, None]], 1))
-    end = model.common.get(END, (0, len(follow)))[1]
-
     @F.pandas_udf("double")
     def moves(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(table[np.frombuffer(bytes([end]) + t[:-1], np.uint8), np.frombuffer(t, np.uint8)].sum())
+        return pd.Series([float(table[np.frombuffer(bytes([model.end]) + t[:-1], np.uint8), np.frombuffer(t, np.uint8)].sum())
                           for t in texts], dtype="float64")
 
     return sequences.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
@@ -290,6 +305,5 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     training = docs.filter(~held_out(F.col(id_col))).select(utf8(docs, text_col).alias("text"))
     model, words = learn(training, **sizes)
     sequences = class_sequences(docs, model, words, id_col, text_col)
-    end = model.common.get(END, (0, 0))[1]
-    follow = transitions(sequences.filter(~held_out(F.col("doc_id"))), len(model.sizes), end)
+    follow = transitions(sequences.filter(~held_out(F.col("doc_id"))), len(model.sizes), model.end)
     return score(sequences, model, follow, held_out)
