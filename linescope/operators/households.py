@@ -57,3 +57,23 @@ def without_lines(table: DataFrame, name: str, subscribers: DataFrame, lines: Da
         lost = lost_values(subscribers, lines, "phone")
         kept = kept.join(lost, (F.col("feed") == "carrier") & (F.col("phone") == F.col("lost_phone")), "left_anti")
     return kept
+
+
+def customer_records(table: DataFrame, subscribers: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """(customer_id, all columns of the table): each customer's own records, repeated rows once.
+
+    A record belongs to the customer of its line. A carrier payment has no line; it belongs
+    to the customer of its phone number, if no other customer has the same number."""
+    lines = subscribers.select("customer_id", "subscriber_id", "phone").distinct()
+    numbers = (lines.where("phone IS NOT NULL").groupBy(F.col("phone").alias("own_phone"))
+               .agg(F.min("customer_id").alias("customer_id"), F.max("customer_id").alias("other")).where("customer_id = other").drop("other"))
+    owners = lines.select("customer_id", F.col("subscriber_id").alias("own_line")).distinct()
+    if customers is not None:
+        asked = customers.select("customer_id").distinct()
+        owners, numbers = owners.join(asked, "customer_id", "left_semi"), numbers.join(asked, "customer_id", "left_semi")
+    columns = ["customer_id", *table.columns]
+    found = table.join(owners, F.col("subscriber_id") == F.col("own_line")).select(*columns)
+    if "feed" in table.columns:
+        carrier = table.where(F.col("feed") == "carrier")
+        found = found.unionByName(carrier.join(numbers, F.col("phone") == F.col("own_phone")).select(*columns))
+    return found.distinct()

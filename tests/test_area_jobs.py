@@ -69,3 +69,16 @@ def test_erasing_twice_removes_nothing(spark, sf_small, tmp_path):
     assert twice.agg(F.sum("rows_removed")).first()[0] == 0
     with pytest.raises(ValueError):
         area_jobs.line_erasure_job(spark, sf_small, lines, sf_small)
+
+
+def test_disclosed_records_stay_whole_and_apart(spark, sf_small, tmp_path):
+    subscribers = spark.read.parquet(f"{sf_small}/subscribers.parquet")
+    one, two = [r.customer_id for r in subscribers.select("customer_id").distinct().orderBy("customer_id").limit(2).collect()]
+    report = area_jobs.customer_disclosure_job(spark, sf_small, [one, two], out_dir=str(tmp_path)).collect()
+    assert {r.customer_id for r in report} <= {one, two} and report
+    lines = subscribers.where(F.col("customer_id") == one).select("subscriber_id")
+    pings = spark.read.parquet(f"{sf_small}/pings.parquet")
+    own = spark.read.parquet(f"{tmp_path}/pings/customer_id={one}")
+    expected = pings.join(lines, "subscriber_id", "left_semi").distinct()
+    assert own.columns == pings.columns and own.count() == expected.count()
+    assert own.exceptAll(expected).isEmpty()
