@@ -30,6 +30,7 @@ from linescope.llm.frames import stored
 
 BLOCK = 10_000
 ASKED = 256
+SLICES = 64
 
 
 def integer_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
@@ -70,10 +71,18 @@ def question_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "values": [values.astype("<f8").tobytes()]})
 
 
+def reachable(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The rows whose upper bound reaches their query's k-th best lower bound."""
+    ranked = rows.sort_values("lower", ascending=False)
+    least = ranked[ranked.groupby("query").cumcount() == k - 1].set_index("query")["lower"]
+    return rows[rows["upper"] >= rows["query"].map(least).fillna(-np.inf)]
+
+
 def bounds(k: int) -> Callable:
-    """Scans the cells of a block for a block of queries and keeps, for each query,
-    what can still be among its k best of the block."""
+    """Scans the cells of blocks for a block of queries and keeps, for each query, what
+    can still be among its k best of all blocks that follow each other with these queries."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, kept = None, None
         for batch in batches:
             for pair in batch.itertuples():
                 numbers = np.frombuffer(pair.rows, "<i8")
@@ -90,7 +99,15 @@ def bounds(k: int) -> Callable:
                 place = max(len(numbers) - k, 0)
                 least = np.partition(lower, place, axis=1)[:, place:place + 1] if len(numbers) >= k else -np.inf
                 q, c = np.nonzero(upper >= least)
-                yield pd.DataFrame({"query": asked[q], "row": numbers[c], "lower": lower[q, c], "upper": upper[q, c]})
+                found = pd.DataFrame({"query": asked[q], "row": numbers[c], "lower": lower[q, c], "upper": upper[q, c]})
+                if pair.asked == at:
+                    kept = reachable(pd.concat([kept, found]), k)
+                    continue
+                if kept is not None:
+                    yield kept
+                at, kept = pair.asked, found
+        if kept is not None:
+            yield kept
     return scan
 
 
@@ -105,7 +122,7 @@ def read_exact(found: DataFrame, vectors: DataFrame, queries: DataFrame) -> Data
     """(query, row, vec_id, score) with scores from the exact vectors."""
     product = F.aggregate(F.zip_with("asked", "v", lambda a, b: a * b), F.lit(0).cast("long"), lambda s, x: s + x)
     asked = queries.select(F.col("row").alias("query"), F.col("v").alias("asked"))
-    return found.join(vectors, "row").join(asked, "query").select("query", "row", "vec_id", product.alias("score"))
+    return found.join(vectors.hint("merge"), "row").join(asked.hint("merge"), "query").select("query", "row", "vec_id", product.alias("score"))
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int, cells: int = 256) -> DataFrame:
@@ -116,11 +133,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, cells: int = 256) ->
         lambda batches: approximations(batches, cells), "width int, rows binary, cells binary, lows binary, highs binary")
     held = stored(held, "approximations")
     asked = queries.select("row", "v").mapInPandas(question_blocks, "width int, asked binary, values binary")
-    # Every block of queries goes to each slice of the blocks of vectors.
-    slices = max(1, held.count())
-    held = held.withColumn("slice", (F.monotonically_increasing_id() % slices).cast("int"))
+    # Every block of queries goes to each slice of the blocks of vectors. The slices do not
+    # grow in number with the vectors, nor do the copies of the queries. Both sides are
+    # shuffled, since copies of all queries are too much to broadcast.
+    slices = min(SLICES, max(1, held.count()))
+    held = held.withColumn("slice", F.pmod(F.xxhash64("rows"), F.lit(slices)).cast("int"))
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    near = held.join(asked, ["slice", "width"]).mapInPandas(bounds(k), "query long, row long, lower double, upper double")
+    held, asked = (side.repartition(2 * slices, "slice", "width") for side in (held, asked))
+    near = asked.join(held.hint("merge"), ["slice", "width"]).mapInPandas(
+        bounds(k), "query long, row long, lower double, upper double")
     near = stored(near, "bounds")
 
     possible = near.join(kth_best(near, "lower", k, "least"), "query", "left")
@@ -144,7 +165,7 @@ def nearest_vectors(vectors: DataFrame, asks: Callable[[Column], Column], k: int
     questions = stored(asking.select("v").distinct().withColumn("row", F.monotonically_increasing_id()), "questions")
 
     found = search(stored(kept, "candidates"), questions, k + 1, cells)
-    asking = asking.select(F.col("vec_id").alias("query_id"), "v").join(questions, "v").drop("v")
+    asking = asking.select(F.col("vec_id").alias("query_id"), "v").join(questions.hint("merge"), "v").drop("v")
     pairs = asking.join(found.withColumnRenamed("row", "found"), F.col("row") == F.col("query"))
     pairs = pairs.filter(~F.col("vec_id").eqNullSafe(F.col("query_id")))
     order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -106,6 +107,19 @@ def test_nearest_vectors(spark, cells):
     assert not nearest.nearest_vectors(table.limit(0), lambda key: key % 10 == 0).count()
 
 
+def test_blocks_of_a_slice_keep_the_best_of_all():
+    """What is kept for a query must not grow with the blocks that it is compared with."""
+    rng = np.random.default_rng(3)
+    values = rng.integers(-500, 500, (900, 8))
+    rows = pd.DataFrame({"row": range(900), "v": list(values)})
+    blocks = [b for at in range(0, 900, 100) for b in nearest.approximations(iter([rows[at:at + 100]]), 256)]
+    asked = pd.concat(nearest.question_blocks(iter([rows[:20]]))).drop(columns="width")
+    found = list(nearest.bounds(5)(b.merge(asked, how="cross") for b in blocks))
+    assert len(found) == 1 and found[0].groupby("query").size().max() < 20
+    for query, own in found[0].groupby("query"):
+        assert set(np.argsort(-(values @ values[query]), kind="stable")[:5]) <= set(own["row"])
+
+
 def aligned(a_ids, b_ids, a_bytes, b_bytes):
     """Groups of both tokenizers' ids between the byte offsets where both have an end."""
     a_ends, b_ends = (np.cumsum([len(x) for x in part]).tolist() for part in (a_bytes, b_bytes))
