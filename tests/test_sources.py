@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from linescope.plans.common import Tables
 from linescope.sources import schemas
 from linescope.sources.readers import read_building_registry, read_extract
 
@@ -32,3 +33,11 @@ def test_extract_types_fields_and_keeps_empty_text(spark):
         fh.write("\n".join(lines) + "\n")
     got = {tuple(r) for r in read_extract(spark, path, schemas.ANNIVERSARIES).collect()}
     assert got == {(111, "01", "20160101", "1"), (None, "03", "", "2"), (333, None, " 20111111", "2")}
+
+
+def test_larger_tables_are_read_by_more_tasks(spark, sf_small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "48m")
+    Tables(session, sf_small)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == f"{16 << 20}b"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "48m"  # set by hand, so kept
