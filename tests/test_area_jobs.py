@@ -82,3 +82,14 @@ def test_disclosed_records_stay_whole_and_apart(spark, sf_small, tmp_path):
     expected = pings.join(lines, "subscriber_id", "left_semi").distinct()
     assert own.columns == pings.columns and own.count() == expected.count()
     assert own.exceptAll(expected).isEmpty()
+
+
+def test_disclosing_all_customers_makes_few_files(spark, sf_small, tmp_path):
+    report = area_jobs.customer_disclosure_job(spark, sf_small, out_dir=str(tmp_path)).where("table_name = 'pings'").collect()
+    written = spark.read.parquet(f"{tmp_path}/pings")
+    assert len(written.inputFiles()) <= 8 < len(report)
+    one = min(report)
+    lines = spark.read.parquet(f"{sf_small}/subscribers.parquet").where(F.col("customer_id") == one.customer_id)
+    expected = spark.read.parquet(f"{sf_small}/pings.parquet").join(lines, "subscriber_id", "left_semi").distinct()
+    own = written.where(F.col("customer_id") == one.customer_id).drop("customer_id")
+    assert own.count() == one.records == expected.count() and own.exceptAll(expected).isEmpty()
