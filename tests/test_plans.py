@@ -2,6 +2,8 @@
 Cartesian or nested-loop joins; period reads filter at the scan and scans
 read only the columns a query uses."""
 
+import re
+
 import pytest
 
 from linescope.plans import addresses, mobility, monitoring, payments, people, sources, visits
@@ -39,3 +41,9 @@ def test_scans_read_only_used_columns(spark, sf_small):
     assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
     plan = plan_text(monitoring.hourly_ping_volume(spark, sf_small))
     assert "received_at" not in plan
+
+
+def test_the_commonest_merchants_are_not_joined(spark, sf_small):
+    """All payments of one merchant name come together in a join on it."""
+    plan = plan_text(payments.transit_card_payments(spark, sf_small))
+    assert any(re.search(r"(?<!NOT )merchant#\d+ IN \(", line) for line in plan.splitlines() if "Filter" in line), plan
