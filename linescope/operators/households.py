@@ -55,7 +55,10 @@ def without_lines(table: DataFrame, name: str, subscribers: DataFrame, lines: Da
         kept = kept.join(lost, F.col("account_id") == F.col("lost_account_id"), "left_anti")
     if name == "payments":
         lost = lost_values(subscribers, lines, "phone")
-        kept = kept.join(lost, (F.col("feed") == "carrier") & (F.col("phone") == F.col("lost_phone")), "left_anti")
+        # Most payments have no phone number. They stay out of the join, where one task would get them all.
+        billed = (F.col("feed") == "carrier") & F.col("phone").isNotNull()
+        kept = kept.where(~F.coalesce(billed, F.lit(False))).unionByName(
+            kept.where(billed).join(lost, F.col("phone") == F.col("lost_phone"), "left_anti"))
     return kept
 
 

@@ -71,6 +71,20 @@ def test_erasing_twice_removes_nothing(spark, sf_small, tmp_path):
         area_jobs.line_erasure_job(spark, sf_small, lines, sf_small)
 
 
+def test_payments_without_a_phone_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    for key, value in {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}.items():
+        session.conf.set(key, value)
+    # Made up for the test: wallet payments have no phone, one carrier payment is of the erased line.
+    payments = session.range(8003).selectExpr("IF(id < 8000, id, NULL) AS subscriber_id", "IF(id < 8000, 'wallet', 'carrier') AS feed",
+                                              "CASE id WHEN 8000 THEN 'p1' WHEN 8001 THEN 'p2' END AS phone")
+    subscribers = session.createDataFrame([(1, "p1"), (2, "p2")], "subscriber_id long, phone string")
+    kept = households.without_lines(payments, "payments", subscribers, session.createDataFrame([(1,)], "erased_id long"))
+    assert {r.phone for r in kept.where("feed = 'carrier'").collect()} == {"p2", None}
+    tasks = kept.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 8001 and max(r["count"] for r in tasks) < 4000
+
+
 def test_disclosed_records_stay_whole_and_apart(spark, sf_small, tmp_path):
     subscribers = spark.read.parquet(f"{sf_small}/subscribers.parquet")
     one, two = [r.customer_id for r in subscribers.select("customer_id").distinct().orderBy("customer_id").limit(2).collect()]

@@ -40,4 +40,5 @@ def test_larger_tables_are_read_by_more_tasks(spark, sf_small):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "48m")
     Tables(session, sf_small)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == f"{16 << 20}b"
+    assert session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == f"{32 << 20}b"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "48m"  # set by hand, so kept
