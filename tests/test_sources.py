@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from linescope.plans import visits
 from linescope.plans.common import Tables
 from linescope.sources import schemas
 from linescope.sources.readers import read_building_registry, read_extract
@@ -42,3 +43,10 @@ def test_larger_tables_are_read_by_more_tasks(spark, sf_small):
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == f"{16 << 20}b"
     assert session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == f"{32 << 20}b"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "48m"  # set by hand, so kept
+
+
+def test_few_shuffle_partitions_do_not_make_larger_tasks(spark, sf_small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    plan = visits.dwell_intervals(session, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan and ", 400)" in plan and ", 8)" not in plan
