@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from linescope.operators import payments as P
 from linescope.plans import addresses, mobility, monitoring, payments, people, sources, visits
 
 QUERIES = {
@@ -47,3 +48,29 @@ def test_the_commonest_merchants_are_not_joined(spark, sf_small):
     """All payments of one merchant name come together in a join on it."""
     plan = plan_text(payments.transit_card_payments(spark, sf_small))
     assert any(re.search(r"(?<!NOT )merchant#\d+ IN \(", line) for line in plan.splitlines() if "Filter" in line), plan
+
+
+def test_merchants_that_begin_alike_are_split_among_tasks(spark):
+    """Their common first letter is one join key, which a single task would take whole."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        rows = spark.range(5000).selectExpr(
+            "id AS payment_id", "'card' AS feed", "1L AS subscriber_id", "'2026-11-02' AS pay_date", "'101500' AS pay_time",
+            "concat('가', id) AS merchant", "'100' AS amount", "'정상' AS status")
+        # The word of two categories still gives each payment once.
+        categories = spark.createDataFrame([("P1", "PAY", "L1", "가"), ("P2", "PAY", "L2", "가|나")],
+                                           "category_id string, kind string, profile_id string, brand_words string")
+        paid = P.transit_card_payments(rows, categories)
+        got = paid.collect()
+        assert len(got) == 5000 and {r.brand for r in got} == {"가"}
+        assert "SortMergeJoin(skew=true)" in plan_text(paid)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
